@@ -47,6 +47,45 @@ DEAREST_LABEL = "Самая дорогая книга"
 PRICE_LABEL = "Цена"
 
 
+# Reference SQL for the reports, for DuckDB over the raw tables registered as
+# views under their own names; tests compare each report with it.  Top-k ties
+# are broken the way most_viewed_order breaks them.
+_MOST_VIEWED_ORDER_SQL = (
+    "views DESC NULLS LAST, title NULLS FIRST, author NULLS FIRST, genre NULLS FIRST, "
+    "pages NULLS FIRST, published_year NULLS FIRST, isbn NULLS FIRST, rating NULLS FIRST"
+)
+BOOKS_TOP_VIEWED_SQL = f"SELECT * FROM books ORDER BY {_MOST_VIEWED_ORDER_SQL} LIMIT 76"
+BOOKS_TOP_RATED_VIEWED_SQL = (
+    f"SELECT * FROM books WHERE rating > 4 ORDER BY {_MOST_VIEWED_ORDER_SQL} LIMIT 76"
+)
+BOOKS_RATING_SUMMARY_SQL = """
+SELECT sum(rating) AS total_rating, min(rating) AS min_rating,
+       max(rating) AS max_rating, avg(rating) AS avg_rating
+FROM books
+"""
+BOOKS_GENRE_FREQUENCY_SQL = """
+SELECT genre, count(*)::BIGINT AS frequency FROM books GROUP BY genre ORDER BY frequency DESC
+"""
+BOOK_PRICES_AND_PLACES_SQL = """
+SELECT b.title, s.price, s.place FROM books b JOIN book_sales s ON b.title = s.title
+"""
+GENRE_PRICE_AND_SALES_SQL = """
+SELECT b.genre, avg(s.price) AS avg_price, count(s.price)::BIGINT AS sales_count
+FROM books b JOIN book_sales s ON b.title = s.title
+GROUP BY b.genre
+"""
+CHEAPEST_AND_DEAREST_BOOK_SQL = """
+WITH pairs AS (
+  SELECT s.title, s.price FROM books b JOIN book_sales s ON b.title = s.title
+  WHERE s.price IS NOT NULL
+), ends AS (SELECT min(price) AS lo, max(price) AS hi FROM pairs)
+SELECT (SELECT min(title) FROM pairs, ends WHERE price = lo) AS cheapest_title,
+       (SELECT lo FROM ends) AS cheapest_price,
+       (SELECT max(title) FROM pairs, ends WHERE price = hi) AS dearest_title,
+       (SELECT hi FROM ends) AS dearest_price
+"""
+
+
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or new_run_dir(spark, job)
 
@@ -165,9 +204,14 @@ def cheapest_and_dearest_book(
 # --- sales batches -----------------------------------------------------------
 
 
+def decoded_sale_packs_of(files: DataFrame) -> DataFrame:
+    """Sales batch files decoded: record rows, and one refusal row per refused file."""
+    return decode_pickle_files(files.select("file_name", "payload"), SALE_FIELDS)
+
+
 def decoded_sale_packs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales batch decoded: record rows, and one refusal row per refused file."""
-    return decode_pickle_files(read_table(spark, data_dir, "sale_packs"), SALE_FIELDS)
+    """Every sales batch of ``data_dir`` decoded."""
+    return decoded_sale_packs_of(read_table(spark, data_dir, "sale_packs"))
 
 
 def _stage_decoded(spark: SparkSession, data_dir: str, out: str) -> DataFrame:

@@ -46,6 +46,98 @@ DIMENSION_COLUMNS = ["car_id", "Wheelbase", "Width", "Length", "Curb_weight"]
 PERFORMANCE_COLUMNS = ["car_id", "Fuel_capacity", "Fuel_efficiency", "Latest_Launch", "Power_perf_factor"]
 
 
+# Reference SQL for DuckDB over the raw tables registered as views under their
+# own names; tests compare each job with it.
+CAR_LISTINGS_READ_SQL = """
+SELECT f.file_name, i AS rec_idx,
+       json_extract_string(f.content, '$[' || i || '].Manufacturer') AS Manufacturer,
+       json_extract_string(f.content, '$[' || i || '].Model') AS Model,
+       json_extract_string(f.content, '$[' || i || '].Sales_in_thousands') AS Sales_in_thousands,
+       json_extract_string(f.content, '$[' || i || '].__year_resale_value') AS __year_resale_value
+FROM car_listing_files f,
+     LATERAL (SELECT unnest(range(json_array_length(f.content)::BIGINT)) AS i)
+"""
+CAR_MANUFACTURERS_SQL = f"""
+SELECT row_number() OVER (ORDER BY name NULLS FIRST)::BIGINT AS id, name
+FROM (SELECT DISTINCT Manufacturer AS name FROM ({CAR_LISTINGS_READ_SQL}))
+"""
+CAR_FACTS_SQL = f"""
+SELECT m.id AS Manufacturer_id, l.Model,
+       TRY_CAST(NULLIF(l.Sales_in_thousands, '') AS DOUBLE) AS Sales_in_thousands,
+       TRY_CAST(NULLIF(l.__year_resale_value, '') AS DOUBLE) AS __year_resale_value
+FROM ({CAR_LISTINGS_READ_SQL}) l
+JOIN ({CAR_MANUFACTURERS_SQL}) m ON l.Manufacturer IS NOT DISTINCT FROM m.name
+"""
+CARS_HIGH_SALES_SQL = f"SELECT * FROM ({CAR_FACTS_SQL}) WHERE Sales_in_thousands > 200"
+CARS_AVG_SALES_BY_MANUFACTURER_SQL = f"""
+SELECT m.name AS Manufacturer, avg(f.Sales_in_thousands) AS Average_Sales_in_thousands
+FROM ({CAR_FACTS_SQL}) f JOIN ({CAR_MANUFACTURERS_SQL}) m ON f.Manufacturer_id = m.id
+GROUP BY m.name
+"""
+_DEC = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_INT = r"^\s*[+-]?[0-9]+\s*$"
+_SPEC_DECIMALS = [
+    "Price_in_thousands", "Engine_size", "Wheelbase", "Width", "Length", "Curb_weight",
+    "Fuel_capacity", "Fuel_efficiency", "Power_perf_factor",
+]
+CAR_SPECS_CONFORM_SQL = (
+    """
+WITH raw AS (
+  SELECT file_name, line_no, len(f) AS n, f[1] AS Vehicle_type,
+         NULLIF(f[2], '') AS Price_in_thousands, NULLIF(f[3], '') AS Engine_size,
+         NULLIF(f[4], '') AS Horsepower, NULLIF(f[5], '') AS Wheelbase,
+         NULLIF(f[6], '') AS Width, NULLIF(f[7], '') AS Length, NULLIF(f[8], '') AS Curb_weight,
+         NULLIF(f[9], '') AS Fuel_capacity, NULLIF(f[10], '') AS Fuel_efficiency,
+         NULLIF(f[11], '') AS Latest_Launch, NULLIF(f[12], '') AS Power_perf_factor
+  FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM car_spec_lines WHERE line_no > 1)
+), ok AS (
+  SELECT * FROM raw WHERE n = 12
+    AND (Horsepower IS NULL OR regexp_full_match(Horsepower, '"""
+    + _INT
+    + """'))
+    AND (Latest_Launch IS NULL OR try_strptime(Latest_Launch, '%m/%d/%Y') IS NOT NULL)
+"""
+    + "".join(
+        f"    AND ({c} IS NULL OR regexp_full_match({c}, '{_DEC}'))\n" for c in _SPEC_DECIMALS
+    )
+    + """)
+SELECT row_number() OVER (ORDER BY file_name, line_no)::BIGINT AS car_id, Vehicle_type,
+       CAST(Price_in_thousands AS DOUBLE) AS Price_in_thousands,
+       CAST(Engine_size AS DOUBLE) AS Engine_size, CAST(Horsepower AS BIGINT) AS Horsepower,
+       CAST(Wheelbase AS DOUBLE) AS Wheelbase, CAST(Width AS DOUBLE) AS Width,
+       CAST(Length AS DOUBLE) AS Length, CAST(Curb_weight AS DOUBLE) AS Curb_weight,
+       CAST(Fuel_capacity AS DOUBLE) AS Fuel_capacity,
+       CAST(Fuel_efficiency AS DOUBLE) AS Fuel_efficiency,
+       CAST(try_strptime(Latest_Launch, '%m/%d/%Y') AS DATE) AS Latest_Launch,
+       CAST(Power_perf_factor AS DOUBLE) AS Power_perf_factor
+FROM ok
+"""
+)
+CAR_DETAILS_SQL = f"""
+SELECT car_id, Vehicle_type, Price_in_thousands, Engine_size, CAST(Horsepower AS DOUBLE) AS Horsepower
+FROM ({CAR_SPECS_CONFORM_SQL})
+WHERE Price_in_thousands IS NOT NULL AND Engine_size IS NOT NULL
+"""
+CAR_DIMENSIONS_SQL = f"""
+SELECT car_id, Wheelbase, Width, Length, Curb_weight FROM ({CAR_SPECS_CONFORM_SQL})
+"""
+CAR_PERFORMANCE_SQL = f"""
+SELECT car_id, Fuel_capacity, Fuel_efficiency, Latest_Launch, Power_perf_factor
+FROM ({CAR_SPECS_CONFORM_SQL})
+"""
+CARS_TOP_PRICED_SQL = f"""
+SELECT * FROM ({CAR_DETAILS_SQL}) ORDER BY Price_in_thousands DESC NULLS LAST, car_id LIMIT 5
+"""
+CARS_COUNT_BY_VEHICLE_TYPE_SQL = f"""
+SELECT count(*)::BIGINT AS Count, Vehicle_type FROM ({CAR_DETAILS_SQL}) GROUP BY Vehicle_type
+"""
+CARS_LARGEST_ENGINE_SQL = f"""
+SELECT * FROM ({CAR_DETAILS_SQL})
+WHERE Engine_size = (SELECT max(Engine_size) FROM ({CAR_DETAILS_SQL}))
+"""
+CARS_LONGER_THAN_180_SQL = f"SELECT * FROM ({CAR_DIMENSIONS_SQL}) WHERE Length > 180"
+
+
 def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or new_run_dir(spark, job)
 
