@@ -149,12 +149,22 @@ def _combine(rows: DataFrame, group_cols: list[str], pos) -> DataFrame:
         F.sum("updates").alias("updates"),
         F.bool_or("removed").alias("removed"),
     )
-    folded = _fold_maps("__maps")
-    return grouped.select(
-        *[c for c in grouped.columns if c != "__maps"],
+    keep = [c for c in grouped.columns if c != "__maps"]
+    # fold once into a struct, then take its fields, so the fold runs once per group
+    folded = grouped.select(
+        *keep,
+        F.when(F.size("__maps") > 0, _fold_maps("__maps")).alias("__folded"),
+        pos.alias("__next_pos"),
+    )
+    return folded.select(
+        *keep,
         F.when(
-            F.size("__maps") > 0,
-            F.struct(pos.alias("pos"), folded["a"].alias("a"), folded["b"].alias("b")),
+            F.col("__folded").isNotNull(),
+            F.struct(
+                F.col("__next_pos").alias("pos"),
+                F.col("__folded.a").alias("a"),
+                F.col("__folded.b").alias("b"),
+            ),
         ).alias("price_map"),
     )
 

@@ -5,14 +5,14 @@ Instead the rows are range-partitioned on the (unique) order key and sorted
 within each partition, and every row records its partition and its position
 there.  That layout is checkpointed to reliable storage, because range bounds
 come from sampling and must not change if a stage is recomputed after an
-executor is lost.  The per-partition row counts (one row per partition, so
+executor is lost.  The per-partition row counts (one number per partition, so
 their size is bounded by the partition count, not by the data) give each
-partition's offset, which is broadcast back to the rows.
+partition's offset, which is applied to the rows as a small literal array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.workspace import checkpoint_dir
@@ -36,9 +36,20 @@ def assign_dense_ids(
 
     ``order_by`` must be unique per row; ties would be numbered in an
     arbitrary order.  ``start`` is the current maximum id when continuing an
-    existing table.
-    The result is ordered by id only within partitions.
+    existing table.  The result is ordered by id only within partitions.
     """
+    numbered, _ = assign_dense_ids_with_count(df, order_by, id_col, start, num_partitions)
+    return numbered
+
+
+def assign_dense_ids_with_count(
+    df: DataFrame,
+    order_by: list[str | Column],
+    id_col: str = "id",
+    start: int = 0,
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``assign_dense_ids`` that also returns the number of rows numbered."""
     checkpoint_dir(df.sparkSession)
     n = num_partitions or _partition_count(df)
     laid_out = (
@@ -49,15 +60,16 @@ def assign_dense_ids(
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
         .checkpoint(eager=True)
     )
-    counts = laid_out.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
-    base = F.lit(int(start)).cast("bigint")
-    # offsets has at most one row per partition, so broadcasting it is bounded.
-    return (
-        laid_out.join(F.broadcast(offsets), _PART)
-        .withColumn(id_col, (base + F.col("__offset") + F.col(_POS) + 1).cast("bigint"))
-        .drop(_PART, _POS, "__offset")
+    # One row per non-empty partition: the collected list is bounded by the
+    # partition count, never by the data.
+    counts = dict(laid_out.groupBy(_PART).count().collect())
+    offsets, running = [], int(start)
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
+    offset = F.element_at(
+        F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array(F.lit(0).cast("bigint")),
+        F.col(_PART) + 1,
     )
+    numbered = laid_out.withColumn(id_col, (offset + F.col(_POS) + 1).cast("bigint")).drop(_PART, _POS)
+    return numbered, running - int(start)

@@ -22,7 +22,7 @@ from quarry.operators.reports import filter_at_max, join_dimension_average, top_
 from quarry.operators.sinks import export_json_records, write_table
 from quarry.sources.csv_lines import positional_fields
 from quarry.sources.json_array import explode_json_array
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_files
 from quarry.workspace import new_run_dir
 
 LISTING_KEYS = ["Manufacturer", "Model", "Sales_in_thousands", "__year_resale_value"]
@@ -215,7 +215,9 @@ def conform_spec_lines(lines: DataFrame) -> DataFrame:
 
     Blank fields are null, except the vehicle type, which is kept as given.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn("__fields", positional_fields(F.col("line")))
+    data = spread_files(lines.where(F.col("line_no") > 1), "file_name", "line_no").withColumn(
+        "__fields", positional_fields(F.col("line"))
+    )
     fits = F.size("__fields") == len(SPEC_NAMES)
     raw = data.select(
         "file_name",

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
 from quarry.operators.changes import SNAPSHOT_COLUMNS, rejected_lines, replay
-from quarry.operators.ids import assign_dense_ids
+from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count
 from quarry.operators.reports import grouped_summary, top_k
 from quarry.operators.sinks import export_json_arrays, json_array_lines, write_table
 from quarry.sources.csv_lines import read_named_csv
-from quarry.sources.kv_blocks import block_field, explode_blocks
-from quarry.sources.tables import read_table
+from quarry.sources.kv_blocks import block_field, block_lines, explode_blocks
+from quarry.sources.tables import read_table, spread_files
 from quarry.workspace import new_run_dir
 
 PRODUCT_KEYS = ["name", "price", "quantity", "category", "fromCity", "isAvailable", "views"]
@@ -49,9 +49,10 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def conform_product_blocks(files: DataFrame) -> DataFrame:
     """One typed row per non-blank block, with ``reject_reason`` for failed values."""
-    blocks = explode_blocks(files.select("file_name", "content"))
-    raw = blocks.select(
-        "file_name", "block_no", *[block_field(F.col("block"), k).alias(k) for k in PRODUCT_KEYS]
+    blocks = explode_blocks(spread_files(files.select("file_name", "content")))
+    lines = blocks.select("file_name", "block_no", block_lines(F.col("block")).alias("lines"))
+    raw = lines.select(
+        "file_name", "block_no", *[block_field(F.col("lines"), k).alias(k) for k in PRODUCT_KEYS]
     )
     return conform(raw, PRODUCT_FIELDS)
 
@@ -128,9 +129,7 @@ def change_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_log(log: DataFrame) -> tuple[DataFrame, int]:
     """Number log lines 1.. in (file name, line number) order; also return the count."""
-    numbered = assign_dense_ids(log, ["file_name", "line_no"], id_col="seq")
-    count = numbered.agg(F.max("seq")).first()[0] or 0
-    return numbered, int(count)
+    return assign_dense_ids_with_count(log, ["file_name", "line_no"], id_col="seq")
 
 
 def replay_into(

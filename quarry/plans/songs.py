@@ -27,9 +27,9 @@ from quarry.operators.reports import (
     top_k,
 )
 from quarry.operators.sinks import export_json_list, export_json_object, write_table
-from quarry.sources.kv_blocks import block_field, explode_blocks, explode_lines
+from quarry.sources.kv_blocks import block_field, block_lines, explode_blocks, explode_lines
 from quarry.sources.msgpack_files import decode_msgpack_files
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_files
 from quarry.workspace import new_run_dir
 
 SONG_KEYS = [
@@ -72,7 +72,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
 
 def pack_records(packs: DataFrame) -> DataFrame:
     """Raw records of MessagePack song files: one row per map (or per undecodable file)."""
-    decoded = decode_msgpack_files(packs.select("file_name", "payload"), SONG_KEYS)
+    decoded = decode_msgpack_files(spread_files(packs.select("file_name", "payload")), SONG_KEYS)
     return decoded.select(
         F.lit(0).alias("source_rank"),
         "file_name",
@@ -84,19 +84,20 @@ def pack_records(packs: DataFrame) -> DataFrame:
 
 def block_records(texts: DataFrame) -> DataFrame:
     """Raw records of ``.text`` files: one row per non-blank ``key::value`` block."""
-    blocks = explode_blocks(texts.where(F.col("file_name").endswith(".text")))
-    return blocks.select(
+    blocks = explode_blocks(spread_files(texts.where(F.col("file_name").endswith(".text"))))
+    lines = blocks.select("file_name", "block_no", block_lines(F.col("block")).alias("lines"))
+    return lines.select(
         F.lit(1).alias("source_rank"),
         "file_name",
         F.col("block_no").alias("position"),
-        *[block_field(F.col("block"), k).alias(k) for k in SONG_KEYS],
+        *[block_field(F.col("lines"), k).alias(k) for k in SONG_KEYS],
         F.lit(None).cast("string").alias("problem"),
     )
 
 
 def line_records(texts: DataFrame) -> DataFrame:
     """Raw records of ``.txt`` files: one row per non-empty line, split on two blanks."""
-    lines = explode_lines(texts.where(F.col("file_name").endswith(".txt")))
+    lines = explode_lines(spread_files(texts.where(F.col("file_name").endswith(".txt"))))
     fields = F.split(F.col("line"), "  ", -1)
     fits = F.size(fields) == len(SONG_KEYS)
     return lines.select(
@@ -205,7 +206,7 @@ def songs_rejected(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def song_packs_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """MessagePack song files as one row per map, values as text."""
-    decoded = decode_msgpack_files(read_table(spark, data_dir, "song_packs"), SONG_KEYS)
+    decoded = decode_msgpack_files(spread_files(read_table(spark, data_dir, "song_packs")), SONG_KEYS)
     return decoded.where(F.col("decode_error").isNull()).select("file_name", "rec_idx", *SONG_KEYS)
 
 

@@ -13,13 +13,14 @@ from quarry.sources.csv_lines import (
     read_named_csv,
 )
 from quarry.sources.json_array import explode_json_array
-from quarry.sources.kv_blocks import block_field, explode_blocks, explode_lines
+from quarry.sources.kv_blocks import block_field, block_lines, explode_blocks, explode_lines
 from quarry.sources.msgpack_files import decode_msgpack_files, unpack
 from quarry.sources.pickle_files import decode_pickle_files
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread_files
 
 __all__ = [
     "block_field",
+    "block_lines",
     "csv_fields",
     "decode_msgpack_files",
     "decode_pickle_files",
@@ -30,5 +31,6 @@ __all__ = [
     "positional_fields",
     "read_named_csv",
     "read_table",
+    "spread_files",
     "unpack",
 ]

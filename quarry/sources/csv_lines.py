@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import spread_files
+
 # A comma splits fields only when an even number of quotes follows it, i.e.
 # when it is outside every quoted field.
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -54,7 +56,9 @@ def read_named_csv(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     count differs from their header's, with a reason.
     """
     headers = header_columns(lines)
-    data = lines.where(F.col("line_no") > 1).withColumn("fields", csv_fields(F.col("line")))
+    data = spread_files(lines.where(F.col("line_no") > 1), "file_name", "line_no").withColumn(
+        "fields", csv_fields(F.col("line"))
+    )
     joined = data.join(headers, "file_name", "inner")
     fits = F.size("fields") == F.size("header")
     picked = [

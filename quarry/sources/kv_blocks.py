@@ -51,13 +51,16 @@ def explode_lines(files: DataFrame, content_col: str = "content") -> DataFrame:
     )
 
 
-def block_field(block: Column, key: str) -> Column:
-    """Value of ``key`` in a block: first ``key::`` line, up to any next ``::``, trimmed.
+def block_lines(block: Column) -> Column:
+    """The lines of a block (LF or CRLF), to be shared by several ``block_field`` calls."""
+    return F.split(block, LINE_BREAK, -1)
+
+
+def block_field(lines: Column, key: str) -> Column:
+    """Value of ``key`` in a block's lines: first ``key::`` line, up to any next ``::``, trimmed.
 
     Null when no line starts with ``key::``.
     """
     prefix = key + "::"
-    first = F.get(
-        F.filter(F.split(block, LINE_BREAK, -1), lambda line: line.startswith(prefix)), 0
-    )
+    first = F.get(F.filter(lines, lambda line: line.startswith(prefix)), 0)
     return strip_blanks(F.split_part(first, F.lit("::"), F.lit(2)))
