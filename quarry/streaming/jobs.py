@@ -21,7 +21,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from quarry.operators.changes import SNAPSHOT_COLUMNS, rejected_lines, replay
 from quarry.operators.sinks import write_table
@@ -38,24 +48,45 @@ from quarry.streaming.batches import (
     write_batch,
 )
 
-PRODUCT_FILE_SCHEMA = StructType.fromDDL("file_name string, content string")
-SONG_FILE_SCHEMA = StructType.fromDDL("file_name string, payload binary, content string")
-SALE_PACK_SCHEMA = StructType.fromDDL("file_name string, payload binary")
-CHANGE_LINE_SCHEMA = StructType.fromDDL("file_name string, line_no bigint, line string")
-SALE_SCHEMA = StructType.fromDDL("title string, price bigint, place string, date string")
-PRODUCT_SCHEMA = StructType.fromDDL(
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "binary": BinaryType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "decimal(38,0)": DecimalType(38, 0),
+}
+
+
+def _schema(ddl: str) -> StructType:
+    """A flat schema from ``name type, ...`` text, built without a running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind]))
+    return StructType(fields)
+
+
+PRODUCT_FILE_SCHEMA = _schema("file_name string, content string")
+SONG_FILE_SCHEMA = _schema("file_name string, payload binary, content string")
+SALE_PACK_SCHEMA = _schema("file_name string, payload binary")
+CHANGE_LINE_SCHEMA = _schema("file_name string, line_no bigint, line string")
+SALE_SCHEMA = _schema("title string, price bigint, place string, date string")
+PRODUCT_SCHEMA = _schema(
     "id bigint, name string, price double, quantity bigint, category string, fromCity string, "
     "isAvailable boolean, views bigint, update_counter bigint"
 )
-SNAPSHOT_SCHEMA = StructType.fromDDL(
+SNAPSHOT_SCHEMA = _schema(
     "id bigint, name string, price double, quantity double, category string, fromCity string, "
     "isAvailable boolean, views bigint, update_counter bigint"
 )
-SONG_SCHEMA = StructType.fromDDL(
+SONG_SCHEMA = _schema(
     "id bigint, artist string, song string, duration_ms bigint, year bigint, tempo double, "
     "genre string, instrumentalness double, explicit boolean, loudness double"
 )
-GENRE_TOTALS_SCHEMA = StructType.fromDDL("genre string, total decimal(38,0), sales_count bigint")
+GENRE_TOTALS_SCHEMA = StructType(
+    [StructField("genre", StringType()), StructField("total", DecimalType(38, 0)), StructField("sales_count", LongType())]
+)
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
