@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.conform import Field, blank_to_null, conform
+from quarry.functions.conform import Field, blank_to_null, conform, is_decimal_text
 from quarry.operators.ids import assign_dense_ids
 from quarry.operators.normalize import dimension_ids, lookup_ids
 from quarry.operators.reports import filter_at_max, join_dimension_average, top_k
@@ -164,6 +164,24 @@ def facts_of(listings: DataFrame, manufacturers: DataFrame) -> DataFrame:
     )
 
 
+def listing_rejects(listings: DataFrame) -> DataFrame:
+    """Listing objects whose sales or resale text is neither empty nor a number."""
+    problems = [
+        F.when(
+            F.col(c).isNotNull() & (F.col(c) != "") & ~is_decimal_text(F.col(c)),
+            F.concat(F.lit(f"{c} is not a number: '"), F.col(c), F.lit("'")),
+        )
+        for c in ("Sales_in_thousands", "__year_resale_value")
+    ]
+    reason = F.nullif(F.concat_ws("; ", *problems), F.lit(""))
+    return listings.select("file_name", "rec_idx", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def car_listings_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing objects with sales or resale text that does not read as a number."""
+    return listing_rejects(car_listings_read(spark, data_dir))
+
+
 def normalise_listings(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the manufacturer and car tables; return both as stored."""
     listings = car_listings_read(spark, data_dir)

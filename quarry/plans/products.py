@@ -122,6 +122,12 @@ def change_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_change_log(read_table(spark, data_dir, "change_lines"))
 
 
+def change_lines_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change lines left out of the log because their field count differs from the header's."""
+    _, malformed = read_named_csv(read_table(spark, data_dir, "change_lines"), LOG_COLUMNS)
+    return malformed
+
+
 def change_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change lines whose param is unusable for their method."""
     return rejected_lines(change_log_read(spark, data_dir)).select("file_name", "line_no", "param")

@@ -185,3 +185,13 @@ def test_products_change_replay(spark, data_root, folder, out_dir):
     assert_rows_close(got, want)
     two_runs = {r.id: tuple(r) for r in products.products_incremental_replay(spark, data_dir, out_dir + "-2").collect()}
     assert_rows_close(two_runs, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_change_lines_malformed(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    kept = {(f, n) for f, n, *_ in model_change_log(data_dir)}
+    lines = [r for r in _table(data_dir, "change_lines") if r["line_no"] > 1]
+    want = sorted((r["file_name"], r["line_no"]) for r in lines if (r["file_name"], r["line_no"]) not in kept)
+    got = sorted((r.file_name, r.line_no) for r in products.change_lines_malformed(spark, data_dir).collect())
+    assert got == want

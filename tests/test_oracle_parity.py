@@ -36,3 +36,20 @@ CASES = [
 def test_report_matches_sql(spark, data_root, folder, job, sql, ordered):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_listing_rejects(spark):
+    # made-up listings: one bad sales text, one bad resale text, one clean
+    content = (
+        '[{"Manufacturer": "A", "Model": "x", "Sales_in_thousands": "n/a", "__year_resale_value": ""},'
+        ' {"Manufacturer": "B", "Model": "y", "Sales_in_thousands": "1.5", "__year_resale_value": "12,5"},'
+        ' {"Manufacturer": "C", "Model": "z", "Sales_in_thousands": "", "__year_resale_value": "3"}]'
+    )
+    files = spark.createDataFrame([("c.json", content)], "file_name string, content string")
+    from quarry.sources.json_array import explode_json_array
+
+    rows = cars.listing_rejects(explode_json_array(files, cars.LISTING_KEYS)).orderBy("rec_idx").collect()
+    assert [(r.rec_idx, r.reason) for r in rows] == [
+        (0, "Sales_in_thousands is not a number: 'n/a'"),
+        (1, "__year_resale_value is not a number: '12,5'"),
+    ]
