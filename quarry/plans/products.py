@@ -58,10 +58,17 @@ def conform_product_blocks(files: DataFrame) -> DataFrame:
 
 
 def number_products(accepted: DataFrame, start: int = 0) -> DataFrame:
-    numbered = assign_dense_ids(accepted, ["file_name", "block_no"], id_col="id", start=start)
-    return numbered.withColumn("update_counter", F.lit(0).cast("bigint")).select(
+    numbered, _ = number_products_with_count(accepted, start)
+    return numbered
+
+
+def number_products_with_count(accepted: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
+    """Products with dense ids after ``start``, and how many were numbered."""
+    numbered, count = assign_dense_ids_with_count(accepted, ["file_name", "block_no"], id_col="id", start=start)
+    table = numbered.withColumn("update_counter", F.lit(0).cast("bigint")).select(
         "id", "name", "price", "quantity", "category", "fromCity", "isAvailable", "views", "update_counter"
     )
+    return table, count
 
 
 def product_rejects(conformed: DataFrame) -> DataFrame:
@@ -71,17 +78,22 @@ def product_rejects(conformed: DataFrame) -> DataFrame:
 
 
 def load_products_into(
-    spark: SparkSession, files: DataFrame, table: str, quarantine: str, staging: str, mode: str
-) -> None:
-    """Conform product files once, then write (or append) products and quarantine."""
-    write_table(conform_product_blocks(files), staging, "overwrite")
-    conformed = spark.read.parquet(staging)
+    spark: SparkSession, files: DataFrame, table: str, quarantine: str, mode: str
+) -> int:
+    """Write (or append) products and quarantine from product files; return the last id.
+
+    Parsing is JVM-only and cheap, so the accepted rows (numbered through a
+    checkpoint) and the rejected ones are each derived from the files.
+    """
+    conformed = conform_product_blocks(files)
     start = 0
     if mode == "append":
         start = spark.read.parquet(table).agg(F.max("id")).first()[0] or 0
     good = conformed.where(F.col("reject_reason").isNull())
-    write_table(number_products(good, start), table, mode)
+    numbered, count = number_products_with_count(good, start)
+    write_table(numbered, table, mode)
     write_table(product_rejects(conformed), quarantine, mode)
+    return start + count
 
 
 def load_products(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -90,7 +102,6 @@ def load_products(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
         read_table(spark, data_dir, "product_texts"),
         f"{out}/products",
         f"{out}/products_rejected",
-        f"{out}/product_blocks",
         "overwrite",
     )
     return spark.read.parquet(f"{out}/products")
@@ -144,7 +155,8 @@ def replay_into(
     """Replay ``log`` over ``snapshot`` into a new table ``out/name``; rejects beside it."""
     sequenced, last = sequence_log(log)
     write_table(replay(snapshot, sequenced, last).select(*SNAPSHOT_COLUMNS), f"{out}/{name}", "overwrite")
-    write_table(rejected_lines(log), f"{out}/{name}_rejected_lines", "overwrite")
+    # the sequenced log is checkpointed, so the rejects do not parse the CSV again
+    write_table(rejected_lines(sequenced), f"{out}/{name}_rejected_lines", "overwrite")
     return spark.read.parquet(f"{out}/{name}")
 
 

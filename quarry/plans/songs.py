@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
-from quarry.operators.ids import assign_dense_ids
+from quarry.operators.ids import assign_dense_ids_with_count
 from quarry.operators.reports import (
     filter_expression,
     frequency_values,
@@ -144,8 +144,14 @@ def quarantined(conformed: DataFrame) -> DataFrame:
 
 def number_songs(records: DataFrame, start: int = 0) -> DataFrame:
     """Dense ids in load order, continuing after ``start``."""
-    numbered = assign_dense_ids(records, LOAD_ORDER, id_col="id", start=start)
-    return numbered.select(*SONG_COLUMNS)
+    numbered, _ = number_songs_with_count(records, start)
+    return numbered
+
+
+def number_songs_with_count(records: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
+    """Songs with dense ids after ``start``, and how many were numbered."""
+    numbered, count = assign_dense_ids_with_count(records, LOAD_ORDER, id_col="id", start=start)
+    return numbered.select(*SONG_COLUMNS), count
 
 
 # --- load jobs ---------------------------------------------------------------

@@ -107,11 +107,6 @@ def _this_batch(spark: SparkSession, table: str, schema: StructType, batch_id: i
     return read_batches(spark, table, schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
 
 
-def _last_id(spark: SparkSession, table: str, schema: StructType, batch_id: int, start: int) -> int:
-    value = _this_batch(spark, table, schema, batch_id).agg(F.max("id")).first()[0]
-    return int(value) if value is not None else start
-
-
 # --- products ------------------------------------------------------------------
 
 
@@ -123,22 +118,21 @@ def start_product_loader(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{out}/_staging/product_blocks"
-        write_batch(product_plan.conform_product_blocks(batch), staging, batch_id)
-        conformed = read_batches(spark, staging, _blocks_schema(batch)).where(F.col(BATCH_COL) == batch_id)
+        staging = f"{out}/_staging/product_files"
+        # keep the batch's files, so the numbering and the rejects read the same input
+        write_batch(batch.select(*PRODUCT_FILE_SCHEMA.fieldNames()), staging, batch_id)
+        files = _this_batch(spark, staging, PRODUCT_FILE_SCHEMA, batch_id)
+        conformed = product_plan.conform_product_blocks(files)
         start = last_id_before(spark, table, batch_id)
-        good = conformed.where(F.col("reject_reason").isNull()).drop(BATCH_COL)
-        write_batch(product_plan.number_products(good, start), table, batch_id)
-        write_batch(product_plan.product_rejects(conformed.drop(BATCH_COL)), f"{out}/products_rejected", batch_id)
-        mark_committed(spark, table, batch_id, _last_id(spark, table, PRODUCT_SCHEMA, batch_id, start))
+        good = conformed.where(F.col("reject_reason").isNull())
+        numbered, count = product_plan.number_products_with_count(good, start)
+        write_batch(numbered, table, batch_id)
+        write_batch(product_plan.product_rejects(conformed), f"{out}/products_rejected", batch_id)
+        mark_committed(spark, table, batch_id, start + count)
 
     return _start(stream, handle, checkpoint, trigger)
 
 
-def _blocks_schema(batch: DataFrame) -> StructType:
-    return product_plan.conform_product_blocks(batch).schema
-
-
 def products_table(spark: SparkSession, out: str) -> DataFrame:
     """The products loaded by every committed batch."""
     return committed(spark, f"{out}/products", PRODUCT_SCHEMA)
@@ -167,9 +161,10 @@ def start_song_loader(
         write_batch(raw, staging, batch_id)
         conformed = read_batches(spark, staging, raw.schema).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         start = last_id_before(spark, table, batch_id)
-        write_batch(song_plan.number_songs(song_plan.accepted(conformed), start), table, batch_id)
+        numbered, count = song_plan.number_songs_with_count(song_plan.accepted(conformed), start)
+        write_batch(numbered, table, batch_id)
         write_batch(song_plan.quarantined(conformed), f"{out}/songs_rejected", batch_id)
-        mark_committed(spark, table, batch_id, _last_id(spark, table, SONG_SCHEMA, batch_id, start))
+        mark_committed(spark, table, batch_id, start + count)
 
     return _start(stream, handle, checkpoint, trigger)
 
@@ -243,7 +238,7 @@ def start_change_replayer(
             snapshot = _this_batch(spark, table, SNAPSHOT_SCHEMA, previous)
         sequenced, last = product_plan.sequence_log(log)
         write_batch(replay(snapshot, sequenced, last).select(*SNAPSHOT_COLUMNS), table, batch_id)
-        write_batch(rejected_lines(log), f"{out}/rejected_change_lines", batch_id)
+        write_batch(rejected_lines(sequenced), f"{out}/rejected_change_lines", batch_id)
         mark_committed(spark, table, batch_id, 0)
 
     return _start(stream, handle, checkpoint, trigger)
