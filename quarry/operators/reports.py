@@ -129,16 +129,23 @@ def join_extremes(
 ) -> DataFrame:
     """The smallest and largest non-null ``value`` among matched pairs, with the key of each.
 
-    A pair exists whenever the fact's key occurs among the dims, so a
-    left-semi join (no fan-out) followed by one ``min``/``max`` of
-    ``struct(value, key)`` gives both extremes in a single aggregate.  Empty
-    input gives one row of nulls.
+    A pair exists whenever the fact's key occurs among the dims.  Facts are
+    first reduced to their min and max per key (partial aggregation, so a
+    hot key costs one row per partition), kept by a left-semi join on the
+    dims' keys (no fan-out), and finished by one ``min``/``max`` of
+    ``struct(value, key)``; ties go to the smallest key for the minimum and
+    the largest key for the maximum.  Empty input gives one row of nulls.
     """
-    matched = facts.where(F.col(value).isNotNull()).join(
-        dims.select(key).where(F.col(key).isNotNull()), key, "left_semi"
+    per_key = (
+        facts.where(F.col(value).isNotNull() & F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(value).alias("__min"), F.max(value).alias("__max"))
+    )
+    matched = per_key.join(dims.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    return matched.agg(
+        F.min(F.struct(F.col("__min").alias("v"), F.col(key).alias("k"))).alias("__lo"),
+        F.max(F.struct(F.col("__max").alias("v"), F.col(key).alias("k"))).alias("__hi"),
     )
-    pair = F.struct(F.col(value).alias("v"), F.col(key).alias("k"))
-    return matched.agg(F.min(pair).alias("__lo"), F.max(pair).alias("__hi"))
 
 
 def join_dimension_average(
