@@ -110,12 +110,17 @@ def _typed(field: Field, raw: Column) -> tuple[Column, Column | None]:
     return value, failed
 
 
-def conform(df: DataFrame, fields: list[Field], reason_col: str = "reject_reason") -> DataFrame:
+def conform(
+    df: DataFrame, fields: list[Field], reason_col: str = "reject_reason", on_error: str = "reject"
+) -> DataFrame:
     """Replace each raw field column by its typed value and add a reject reason.
 
     The reason names every field that failed, with its raw text; it is null
-    when the record is accepted.  Other columns pass through unchanged.
+    when the record is accepted.  Other columns pass through unchanged.  With
+    ``on_error="fail"`` the first failing record aborts the job instead.
     """
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error must be 'reject' or 'fail'")
     values = {}
     problems = []
     for field in fields:
@@ -127,6 +132,8 @@ def conform(df: DataFrame, fields: list[Field], reason_col: str = "reject_reason
             problems.append(
                 F.when(failed, F.concat(F.lit(f"{field.name} {message}: '"), raw, F.lit("'")))
             )
-    reason = F.concat_ws("; ", *problems) if problems else F.lit("")
+    reason = F.nullif(F.concat_ws("; ", *problems) if problems else F.lit(""), F.lit(""))
+    if on_error == "fail":
+        reason = F.when(reason.isNotNull(), F.raise_error(reason))
     # The reason is computed before the raw columns are replaced by typed ones.
-    return df.withColumn(reason_col, F.nullif(reason, F.lit(""))).withColumns(values)
+    return df.withColumn(reason_col, reason).withColumns(values)

@@ -10,6 +10,7 @@ from quarry.operators.changes import (
 from quarry.operators.ids import assign_dense_ids
 from quarry.operators.normalize import dimension_ids, lookup_ids
 from quarry.operators.reports import (
+    distinct_values,
     filter_at_max,
     filter_expression,
     frequency_rows,
@@ -23,6 +24,8 @@ from quarry.operators.reports import (
     top_k,
 )
 from quarry.operators.sinks import (
+    append_rows,
+    create_table,
     export_json_arrays,
     export_json_list,
     export_json_object,
@@ -33,11 +36,14 @@ from quarry.operators.sinks import (
 )
 
 __all__ = [
+    "append_rows",
     "apply_changes",
     "assign_dense_ids",
     "changes_per_name",
     "classify_params",
+    "create_table",
     "dimension_ids",
+    "distinct_values",
     "export_json_arrays",
     "export_json_list",
     "export_json_object",

@@ -21,13 +21,22 @@ def dimension_ids(df: DataFrame, column: str, id_col: str = "id", name_col: str
 
 
 def lookup_ids(
-    facts: DataFrame, dimension: DataFrame, fact_col: str, id_col: str, name_col: str, out_col: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    fact_col: str,
+    id_col: str,
+    name_col: str,
+    out_col: str,
+    strict: bool = False,
 ) -> DataFrame:
-    """Swap ``fact_col`` for the id of the dimension row with the same name.
+    """Add ``out_col``, the id of the dimension row whose name equals ``fact_col``.
 
-    A missing name matches the missing name (null-safe equality); a name with
-    no dimension row gets a null id.
+    A missing name matches the missing name (null-safe equality).  A name
+    with no dimension row gets a null id, or fails the job when ``strict``.
     """
     dim = dimension.select(F.col(id_col).alias(out_col), F.col(name_col).alias("__dim_name"))
-    joined = facts.join(dim, facts[fact_col].eqNullSafe(dim["__dim_name"]), "left")
-    return joined.drop("__dim_name")
+    joined = facts.join(dim, facts[fact_col].eqNullSafe(dim["__dim_name"]), "left").drop("__dim_name")
+    if strict:
+        missing = F.raise_error(F.concat(F.lit(f"no {name_col} for {fact_col} '"), F.col(fact_col), F.lit("'")))
+        joined = joined.withColumn(out_col, F.when(F.col(out_col).isNull(), missing).otherwise(F.col(out_col)))
+    return joined

@@ -49,6 +49,11 @@ def frequency_values(df: DataFrame, column: str, key_name: str, count_name: str)
     return df.groupBy(F.col(column).alias(key_name)).agg(F.count(F.col(column)).alias(count_name))
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of ``column`` once, a missing (null) value included."""
+    return df.select(column).distinct()
+
+
 def grouped_summary(df: DataFrame, group: str, measure: str, prefix: str) -> DataFrame:
     """Per group: sum, min, max and mean of non-null ``measure`` values and the row count."""
     m = F.col(measure).cast("double")

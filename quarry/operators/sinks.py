@@ -19,6 +19,29 @@ from pyspark.sql import functions as F
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
+def create_table(spark, name: str, columns: list[tuple[str, str, str | None]], path: str) -> None:
+    """Declare a Parquet table at ``path`` if it does not exist yet (idempotent).
+
+    ``columns`` lists ``(name, type, default)``; ``default`` is a SQL literal
+    such as ``'Unknown'`` or ``0``, or None.  Inserts that leave a column out
+    get its default.
+    """
+    cols = ", ".join(
+        f"`{c}` {t}" + (f" DEFAULT {d}" if d is not None else "") for c, t, d in columns
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a declared table, matching columns by name; missing ones take defaults."""
+    spark = df.sparkSession
+    view = f"append_rows_{abs(hash((table, id(df))))}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 def write_table(df: DataFrame, path: str, mode: str) -> None:
     """Write ``df`` as a Parquet table; ``mode`` is ``overwrite`` or ``append``."""
     if mode not in ("overwrite", "append"):
