@@ -7,7 +7,7 @@ there.  That layout is checkpointed to reliable storage, because range bounds
 come from sampling and must not change if a stage is recomputed after an
 executor is lost.  The per-partition row counts (one number per partition, so
 their size is bounded by the partition count, not by the data) give each
-partition's offset, which is applied to the rows as a small literal array.
+partition's offset, joined back to the rows as a broadcast table of that size.
 """
 
 from __future__ import annotations
@@ -21,10 +21,6 @@ _PART = "__part"
 _POS = "__pos"
 
 
-def _partition_count(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def assign_dense_ids(
     df: DataFrame,
     order_by: list[str | Column],
@@ -51,10 +47,12 @@ def assign_dense_ids_with_count(
 ) -> tuple[DataFrame, int]:
     """``assign_dense_ids`` that also returns the number of rows numbered."""
     checkpoint_dir(df.sparkSession)
-    n = num_partitions or _partition_count(df)
+    # Without an explicit count the range shuffle starts from
+    # spark.sql.shuffle.partitions and AQE may coalesce small ranges; partition
+    # ids and positions are taken after that, so they stay consistent.
+    ranged = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     laid_out = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        ranged.sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id is (partition << 33) + position in partition
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
@@ -64,12 +62,13 @@ def assign_dense_ids_with_count(
     # partition count, never by the data.
     counts = dict(laid_out.groupBy(_PART).count().collect())
     offsets, running = [], int(start)
-    for part in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(part, 0)
-    offset = F.element_at(
-        F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array(F.lit(0).cast("bigint")),
-        F.col(_PART) + 1,
+    for part in sorted(counts):
+        offsets.append((part, running))
+        running += counts[part]
+    offset_table = df.sparkSession.createDataFrame(offsets, f"{_PART} int, __offset bigint")
+    numbered = (
+        laid_out.join(F.broadcast(offset_table), _PART)
+        .withColumn(id_col, (F.col("__offset") + F.col(_POS) + 1).cast("bigint"))
+        .drop(_PART, _POS, "__offset")
     )
-    numbered = laid_out.withColumn(id_col, (offset + F.col(_POS) + 1).cast("bigint")).drop(_PART, _POS)
     return numbered, running - int(start)
