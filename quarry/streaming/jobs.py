@@ -118,11 +118,9 @@ def start_product_loader(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{out}/_staging/product_files"
-        # keep the batch's files, so the numbering and the rejects read the same input
-        write_batch(batch.select(*PRODUCT_FILE_SCHEMA.fieldNames()), staging, batch_id)
-        files = _this_batch(spark, staging, PRODUCT_FILE_SCHEMA, batch_id)
-        conformed = product_plan.conform_product_blocks(files)
+        # a batch re-reads the same landing files each time it is evaluated, so
+        # the numbering and the rejects see the same input without a copy
+        conformed = product_plan.conform_product_blocks(batch.select(*PRODUCT_FILE_SCHEMA.fieldNames()))
         start = last_id_before(spark, table, batch_id)
         good = conformed.where(F.col("reject_reason").isNull())
         numbered, count = product_plan.number_products_with_count(good, start)
@@ -227,10 +225,7 @@ def start_change_replayer(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staging = f"{out}/_staging/change_lines"
-        write_batch(batch.select(*CHANGE_LINE_SCHEMA.fieldNames()), staging, batch_id)
-        lines = read_batches(spark, staging, CHANGE_LINE_SCHEMA).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-        log = product_plan.read_change_log(lines)
+        log = product_plan.read_change_log(batch.select(*CHANGE_LINE_SCHEMA.fieldNames()))
         previous = last_committed_before(spark, table, batch_id)
         if previous is None:
             snapshot = spark.read.parquet(base_snapshot)
