@@ -84,29 +84,23 @@ def decode_pickle_files(
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # one output batch per file, so memory holds one file's records at a time
         for batch in batches:
-            cols = {name: [] for name in schema.names}
             names = batch.column("file_name").to_pylist()
             payloads = batch.column(payload_col).to_pylist()
             for name, payload in zip(names, payloads):
                 try:
                     records = _plain_records(payload)
-                    rows = [
-                        [_field(r, k, kind, i) for k, kind in fields] for i, r in enumerate(records)
-                    ]
+                    rows = [[_field(r, k, kind, i) for k, kind in fields] for i, r in enumerate(records)]
+                    refusal = None
+                    positions = list(range(len(rows)))
                 except RefusedPayload as exc:
-                    cols["file_name"].append(name)
-                    cols["rec_idx"].append(None)
-                    for k, _ in fields:
-                        cols[k].append(None)
-                    cols["refusal"].append(str(exc))
-                    continue
-                for i, values in enumerate(rows):
-                    cols["file_name"].append(name)
-                    cols["rec_idx"].append(i)
-                    for (k, _), v in zip(fields, values):
-                        cols[k].append(v)
-                    cols["refusal"].append(None)
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                    rows, refusal, positions = [[None] * len(fields)], str(exc), [None]
+                cols = {"file_name": [name] * len(rows), "rec_idx": positions}
+                for j, (k, _) in enumerate(fields):
+                    cols[k] = [row[j] for row in rows]
+                cols["refusal"] = [refusal] * len(rows)
+                if rows:
+                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
     return files.select("file_name", payload_col).mapInArrow(decode, ddl)

@@ -195,3 +195,44 @@ def test_change_lines_malformed(spark, data_root, folder):
     want = sorted((r["file_name"], r["line_no"]) for r in lines if (r["file_name"], r["line_no"]) not in kept)
     got = sorted((r.file_name, r.line_no) for r in products.change_lines_malformed(spark, data_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_sale_packs_decode_matches_standard_unpickler(spark, data_root, folder, out_dir):
+    import pickle
+    import pickletools
+
+    from quarry.plans import books
+
+    data_dir = f"{data_root}/{folder}"
+    want_records, want_refused = [], set()
+    for f in _table(data_dir, "sale_packs"):
+        names_global = any(op.name in ("GLOBAL", "STACK_GLOBAL", "INST", "OBJ") for op, _, _ in pickletools.genops(f["payload"]))
+        if names_global:
+            want_refused.add(f["file_name"])
+            continue
+        # only payloads that name no class or global reach the standard unpickler
+        for i, rec in enumerate(pickle.loads(f["payload"])):
+            want_records.append((f["file_name"], i, rec.get("title"), rec.get("price"), rec.get("place"), rec.get("date")))
+    got = sorted(tuple(r) for r in books.sale_packs_decode(spark, data_dir, out_dir).collect())
+    assert got == sorted(want_records)
+    assert {r.file_name for r in books.sale_packs_refused(spark, data_dir).collect()} == want_refused
+
+
+@pytest.mark.parametrize("folder", FOLDERS + ["sf0.01"])
+def test_song_pack_record_counts_match_array_headers(spark, data_root, folder):
+    import struct
+
+    data_dir = f"{data_root}/{folder}"
+    want = {}
+    for f in _table(data_dir, "song_packs"):
+        payload = f["payload"]
+        head = payload[0]
+        if 0x90 <= head <= 0x9F:
+            want[f["file_name"]] = head & 0x0F
+        elif head == 0xDC:
+            want[f["file_name"]] = struct.unpack(">H", payload[1:3])[0]
+        elif head == 0xDD:
+            want[f["file_name"]] = struct.unpack(">I", payload[1:5])[0]
+    rows = songs.song_packs_decode(spark, data_dir).groupBy("file_name").count().collect()
+    assert {r.file_name: r["count"] for r in rows} == {k: v for k, v in want.items() if v}
