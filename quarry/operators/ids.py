@@ -12,7 +12,7 @@ partition's offset, joined back to the rows as a broadcast table of that size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.workspace import checkpoint_dir
@@ -72,3 +72,40 @@ def assign_dense_ids_with_count(
         .drop(_PART, _POS, "__offset")
     )
     return numbered, running - int(start)
+
+
+def running_offsets(
+    df: DataFrame, order_by: list[str | Column], weight_col: str, offset_col: str = "offset"
+) -> tuple[DataFrame, int]:
+    """Add ``offset_col``: the sum of ``weight_col`` over all rows before each row.
+
+    Rows are ordered by ``order_by`` (unique per row).  Returns the rows and
+    the total weight.  The layout is the one of ``assign_dense_ids``: range
+    partitions are checkpointed, per-partition totals (bounded by the
+    partition count) give each partition's base, and a window inside each
+    range partition adds the running sum within it.
+    """
+    checkpoint_dir(df.sparkSession)
+    laid_out = (
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("bigint"), 33))
+        .checkpoint(eager=True)
+    )
+    totals = dict(laid_out.groupBy(_PART).agg(F.sum(weight_col)).collect())
+    bases, running = [], 0
+    for part in sorted(totals):
+        bases.append((part, running))
+        running += int(totals[part] or 0)
+    base_table = df.sparkSession.createDataFrame(bases, f"{_PART} int, __base bigint")
+    before = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    out = (
+        laid_out.join(F.broadcast(base_table), _PART)
+        .withColumn(
+            offset_col,
+            (F.col("__base") + F.coalesce(F.sum(weight_col).over(before), F.lit(0))).cast("bigint"),
+        )
+        .drop(_PART, _POS, "__base")
+    )
+    return out, running

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
 from quarry.operators.changes import SNAPSHOT_COLUMNS, rejected_lines, replay
-from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count
+from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count, running_offsets
 from quarry.operators.reports import grouped_summary, top_k
 from quarry.operators.sinks import export_json_arrays, json_array_lines, write_table
 from quarry.sources.csv_lines import read_named_csv
@@ -145,8 +145,20 @@ def change_lines_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_log(log: DataFrame) -> tuple[DataFrame, int]:
-    """Number log lines 1.. in (file name, line number) order; also return the count."""
-    return assign_dense_ids_with_count(log, ["file_name", "line_no"], id_col="seq")
+    """Give every log line a position ``seq`` in (file name, line number) order.
+
+    ``seq`` is the line number plus the line counts (highest line number) of
+    all earlier files, so it is unique, ordered and at most the size of the
+    log.  Only one row per file is laid out and checkpointed; the lines
+    themselves are joined to their file's offset.  Returns the lines and the
+    largest possible ``seq``.
+    """
+    per_file = log.groupBy("file_name").agg(F.max("line_no").alias("__lines"))
+    offsets, total = running_offsets(per_file, ["file_name"], "__lines", "__file_offset")
+    sequenced = log.join(offsets.select("file_name", "__file_offset"), "file_name").withColumn(
+        "seq", F.col("__file_offset") + F.col("line_no")
+    )
+    return sequenced.drop("__file_offset"), total
 
 
 def replay_into(
@@ -155,8 +167,7 @@ def replay_into(
     """Replay ``log`` over ``snapshot`` into a new table ``out/name``; rejects beside it."""
     sequenced, last = sequence_log(log)
     write_table(replay(snapshot, sequenced, last).select(*SNAPSHOT_COLUMNS), f"{out}/{name}", "overwrite")
-    # the sequenced log is checkpointed, so the rejects do not parse the CSV again
-    write_table(rejected_lines(sequenced), f"{out}/{name}_rejected_lines", "overwrite")
+    write_table(rejected_lines(log), f"{out}/{name}_rejected_lines", "overwrite")
     return spark.read.parquet(f"{out}/{name}")
 
 

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count
+from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count, running_offsets
 from quarry.operators.normalize import dimension_ids
 
 
@@ -36,3 +36,16 @@ def test_no_global_window_in_plan(spark):
     df = spark.range(100).select(F.col("id").alias("k"))
     plan = assign_dense_ids(df, ["k"], id_col="n")._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(weights=st.dictionaries(st.text("abcё", min_size=1, max_size=3), st.integers(0, 1000), max_size=40))
+def test_running_offsets(spark, weights):
+    df = spark.createDataFrame(sorted(weights.items()), "k string, w bigint").repartition(3)
+    out, total = running_offsets(df, ["k"], "w", "off")
+    got = {r.k: r.off for r in out.collect()}
+    running, want = 0, {}
+    for k in sorted(weights):
+        want[k] = running
+        running += weights[k]
+    assert got == want and total == running
