@@ -118,22 +118,26 @@ def conform(
     The reason names every field that failed, with its raw text; it is null
     when the record is accepted.  Other columns pass through unchanged.  With
     ``on_error="fail"`` the first failing record aborts the job instead.
+
+    Each value is parsed once into a column of its own; the failure checks
+    and the reason then read that column instead of parsing again.
     """
     if on_error not in ("reject", "fail"):
         raise ValueError("on_error must be 'reject' or 'fail'")
-    values = {}
+    parsed = {}
+    for field in fields:
+        value, _ = _typed(field, F.col(field.name))
+        parsed[f"__typed_{field.name}"] = value
+    staged = df.withColumns(parsed)
     problems = []
     for field in fields:
-        raw = F.col(field.name)
-        value, failed = _typed(field, raw)
-        values[field.name] = value
-        if failed is not None:
+        if field.kind in _READERS:
             _, message = _READERS[field.kind]
-            problems.append(
-                F.when(failed, F.concat(F.lit(f"{field.name} {message}: '"), raw, F.lit("'")))
-            )
+            raw, typed = F.col(field.name), F.col(f"__typed_{field.name}")
+            failed = raw.isNotNull() & typed.isNull()
+            problems.append(F.when(failed, F.concat(F.lit(f"{field.name} {message}: '"), raw, F.lit("'"))))
     reason = F.nullif(F.concat_ws("; ", *problems) if problems else F.lit(""), F.lit(""))
     if on_error == "fail":
         reason = F.when(reason.isNotNull(), F.raise_error(reason))
-    # The reason is computed before the raw columns are replaced by typed ones.
-    return df.withColumn(reason_col, reason).withColumns(values)
+    typed_out = {field.name: F.col(f"__typed_{field.name}") for field in fields}
+    return staged.withColumn(reason_col, reason).withColumns(typed_out).drop(*parsed)

@@ -62,15 +62,21 @@ def classify_params(log: DataFrame) -> DataFrame:
     An empty (or missing) param gives null ``p`` and null ``flag``.
     """
     param = F.coalesce(F.col("param"), F.lit(""))
-    empty = param == F.lit("")
-    number = to_double(param)
     word = F.lower(F.regexp_replace(param, r"^\s+|\s+$", ""))
-    truth = F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False))
+    # parse once; the checks below read the parsed columns
+    parsed = log.withColumns(
+        {
+            "p": to_double(param),
+            "__truth": F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False)),
+            "__empty": param == F.lit(""),
+        }
+    )
+    number, truth = F.col("p"), F.col("__truth")
     is_available = F.col("method") == F.lit("available")
-    usable = empty | number.isNotNull() | (is_available & truth.isNotNull())
+    usable = F.col("__empty") | number.isNotNull() | (is_available & truth.isNotNull())
     rejected = F.col("method").isin(*UPDATING_METHODS) & ~usable
     flag = F.when(number.isNotNull(), number != F.lit(0.0)).otherwise(truth)
-    return log.withColumns({"p": number, "flag": flag, "rejected": rejected})
+    return parsed.withColumns({"flag": flag, "rejected": rejected}).drop("__truth", "__empty")
 
 
 def rejected_lines(log: DataFrame) -> DataFrame:
