@@ -47,7 +47,7 @@ DEAREST_LABEL = "Самая дорогая книга"
 PRICE_LABEL = "Цена"
 
 
-# Reference SQL for the reports, for DuckDB over the raw tables registered as
+# Equivalent SQL of the reports, for DuckDB over the raw tables registered as
 # views under their own names; tests compare each report with it.  Top-k ties
 # are broken the way most_viewed_order breaks them.
 _MOST_VIEWED_ORDER_SQL = (

@@ -46,7 +46,7 @@ DIMENSION_COLUMNS = ["car_id", "Wheelbase", "Width", "Length", "Curb_weight"]
 PERFORMANCE_COLUMNS = ["car_id", "Fuel_capacity", "Fuel_efficiency", "Latest_Launch", "Power_perf_factor"]
 
 
-# Reference SQL for DuckDB over the raw tables registered as views under their
+# Equivalent SQL for DuckDB over the raw tables registered as views under their
 # own names; tests compare each job with it.
 CAR_LISTINGS_READ_SQL = """
 SELECT f.file_name, i AS rec_idx,

@@ -1,4 +1,4 @@
-"""Reports equal their reference SQL, run by DuckDB over the same tables."""
+"""Reports equal their equivalent SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
