@@ -236,3 +236,70 @@ def test_song_pack_record_counts_match_array_headers(spark, data_root, folder):
             want[f["file_name"]] = struct.unpack(">I", payload[1:5])[0]
     rows = songs.song_packs_decode(spark, data_dir).groupBy("file_name").count().collect()
     assert {r.file_name: r["count"] for r in rows} == {k: v for k, v in want.items() if v}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_song_reports(spark, data_root, folder, out_dir):
+    data_dir = f"{data_root}/{folder}"
+    rows, _ = model_songs(data_dir)
+    cols = ["id"] + songs.SONG_KEYS
+    recs = [dict(zip(cols, r)) for r in rows]
+
+    def ids(df):
+        return [r.id for r in df.collect()]
+
+    shortest = sorted(recs, key=lambda r: (r["duration_ms"], r["id"]))[:76]
+    assert ids(songs.songs_first_by_duration(spark, data_dir, out_dir + "-1")) == [r["id"] for r in shortest]
+    after = sorted((r for r in recs if r["year"] > 2000), key=lambda r: (r["year"], r["id"]))[:81]
+    assert ids(songs.songs_after_2000_by_year(spark, data_dir, out_dir + "-2")) == [r["id"] for r in after]
+    fastest = sorted(recs, key=lambda r: (-r["tempo"], r["id"]))[:25]
+    got = songs.songs_sorted_top_k(spark, data_dir, column="tempo", ascending=False, k=25, out_dir=out_dir + "-3")
+    assert ids(got) == [r["id"] for r in fastest]
+    picked = sorted((r for r in recs if r["explicit"] and r["tempo"] >= 120), key=lambda r: (r["duration_ms"], r["id"]))[:50]
+    got = songs.songs_filtered_sorted(
+        spark, data_dir, predicate="explicit AND tempo >= 120", column="duration_ms", k=50, out_dir=out_dir + "-4"
+    )
+    assert ids(got) == [r["id"] for r in picked]
+    loud = [r["loudness"] for r in recs]
+    summary = songs.songs_numeric_summary(spark, data_dir, column="loudness", out_dir=out_dir + "-5").first()
+    assert math.isclose(summary.total, sum(loud), rel_tol=1e-9, abs_tol=1e-6)
+    assert (summary.minimum, summary.maximum) == (min(loud), max(loud))
+    assert math.isclose(summary.mean, sum(loud) / len(loud), rel_tol=1e-9)
+    artists = {}
+    for r in recs:
+        artists[r["artist"]] = artists.get(r["artist"], 0) + 1
+    got = {r.category: r.frequency for r in songs.songs_category_frequency(spark, data_dir, column="artist", out_dir=out_dir + "-6").collect()}
+    assert got == artists
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_product_reports(spark, data_root, folder, out_dir):
+    data_dir = f"{data_root}/{folder}"
+    base, _ = model_products(data_dir)
+    snapshot = [(r[0], r[1], r[2], float(r[3]), r[4], r[5], r[6], r[7], r[8]) for r in base]
+    log = [(i + 1, *line) for i, line in enumerate(model_change_log(data_dir))]
+    final = sorted(model_replay(snapshot, log).values())
+    top = sorted(final, key=lambda r: (-r[8], r[0]))[:10]
+    got = [tuple(r) for r in products.products_top_updated(spark, data_dir, out_dir + "-1").collect()]
+    assert got == [(r[1], r[8]) for r in top]
+    groups = {}
+    for r in final:
+        groups.setdefault(r[4], []).append(r[2])
+    got = {r.category: r for r in products.products_price_by_category(spark, data_dir, out_dir + "-2").collect()}
+    assert set(got) == set(groups)
+    for category, prices in groups.items():
+        present = [p for p in prices if p is not None]
+        row = got[category]
+        assert row.row_count == len(prices)
+        if present:
+            assert math.isclose(row.price_sum, sum(present), rel_tol=1e-9)
+            assert math.isclose(row.price_min, min(present), rel_tol=1e-9)
+            assert math.isclose(row.price_max, max(present), rel_tol=1e-9)
+        else:
+            assert row.price_sum is None and row.price_avg is None
+    low = sorted((r[1], r[2], r[3]) for r in final if r[2] is not None and r[3] is not None and r[2] > 50000 and r[3] < 50)
+    got = sorted(tuple(r) for r in products.products_expensive_low_stock(spark, data_dir, out_dir + "-3").collect())
+    assert [n for n, _, _ in got] == [n for n, _, _ in low]
+    for (_, price, qty), (_, want_price, want_qty) in zip(got, low):
+        assert math.isclose(price, want_price, rel_tol=1e-9)
+        assert math.isclose(qty, want_qty, rel_tol=1e-9, abs_tol=1e-9)
