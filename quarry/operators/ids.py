@@ -109,3 +109,29 @@ def running_offsets(
         .drop(_PART, _POS, "__base")
     )
     return out, running
+
+
+def assign_ids_by_file(
+    df: DataFrame,
+    file_cols: list[str],
+    position_col: str,
+    id_col: str = "id",
+    start: int = 0,
+) -> tuple[DataFrame, int]:
+    """Dense ids in (file, position) order for records that come from whole files.
+
+    An id is ``start`` plus the record counts of all earlier files (a prefix
+    sum over one row per file) plus the record's rank inside its file.  The
+    rank is a window over one file's records, which is bounded by the size of
+    that one file row, so no checkpoint of the records is needed.  Returns the
+    records and how many were numbered.
+    """
+    per_file = df.groupBy(*file_cols).agg(F.count(F.lit(1)).alias("__records"))
+    offsets, total = running_offsets(per_file, file_cols, "__records", "__file_offset")
+    in_file = Window.partitionBy(*file_cols).orderBy(position_col)
+    numbered = (
+        df.join(offsets.select(*file_cols, "__file_offset"), file_cols)
+        .withColumn(id_col, (F.lit(int(start)) + F.col("__file_offset") + F.row_number().over(in_file)).cast("bigint"))
+        .drop("__file_offset")
+    )
+    return numbered, total

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
 from quarry.operators.changes import SNAPSHOT_COLUMNS, rejected_lines, replay
-from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count, running_offsets
+from quarry.operators.ids import assign_dense_ids, assign_ids_by_file, running_offsets
 from quarry.operators.reports import grouped_summary, top_k
 from quarry.operators.sinks import export_json_arrays, json_array_lines, write_table
 from quarry.sources.csv_lines import read_named_csv
@@ -64,7 +64,7 @@ def number_products(accepted: DataFrame, start: int = 0) -> DataFrame:
 
 def number_products_with_count(accepted: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
     """Products with dense ids after ``start``, and how many were numbered."""
-    numbered, count = assign_dense_ids_with_count(accepted, ["file_name", "block_no"], id_col="id", start=start)
+    numbered, count = assign_ids_by_file(accepted, ["file_name"], "block_no", id_col="id", start=start)
     table = numbered.withColumn("update_counter", F.lit(0).cast("bigint")).select(
         "id", "name", "price", "quantity", "category", "fromCity", "isAvailable", "views", "update_counter"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
-from quarry.operators.ids import assign_dense_ids_with_count
+from quarry.operators.ids import assign_ids_by_file
 from quarry.operators.reports import (
     filter_expression,
     frequency_values,
@@ -150,7 +150,7 @@ def number_songs(records: DataFrame, start: int = 0) -> DataFrame:
 
 def number_songs_with_count(records: DataFrame, start: int = 0) -> tuple[DataFrame, int]:
     """Songs with dense ids after ``start``, and how many were numbered."""
-    numbered, count = assign_dense_ids_with_count(records, LOAD_ORDER, id_col="id", start=start)
+    numbered, count = assign_ids_by_file(records, ["source_rank", "file_name"], "position", id_col="id", start=start)
     return numbered.select(*SONG_COLUMNS), count
 
 

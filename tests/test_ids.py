@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count, running_offsets
+from quarry.operators.ids import assign_dense_ids, assign_dense_ids_with_count, assign_ids_by_file, running_offsets
 from quarry.operators.normalize import dimension_ids
 
 
@@ -49,3 +49,25 @@ def test_running_offsets(spark, weights):
         want[k] = running
         running += weights[k]
     assert got == want and total == running
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    records=st.lists(st.tuples(st.sampled_from(["b.text", "a.text", "ё.text", "c.txt"]), st.integers(1, 500)), unique=True, max_size=50),
+    start=st.integers(0, 20),
+)
+def test_ids_by_file(spark, records, start):
+    df = spark.createDataFrame(records, "file_name string, position bigint").repartition(3)
+    numbered, count = assign_ids_by_file(df, ["file_name"], "position", start=start)
+    got = [(r.file_name, r.position) for r in numbered.orderBy("id").collect()]
+    assert count == len(records)
+    assert sorted(r.id for r in numbered.collect()) == list(range(start + 1, start + len(records) + 1))
+    assert got == sorted(records)
+
+
+def test_ids_by_file_never_use_a_single_partition(spark):
+    df = spark.range(200).select((F.col("id") % 7).cast("string").alias("file_name"), F.col("id").alias("position"))
+    numbered, _ = assign_ids_by_file(df, ["file_name"], "position")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert "Window" in plan
