@@ -7,7 +7,12 @@ from quarry.operators.changes import (
     rejected_lines,
     replay,
 )
-from quarry.operators.ids import assign_dense_ids
+from quarry.operators.ids import (
+    assign_dense_ids,
+    assign_dense_ids_with_count,
+    assign_ids_by_file,
+    running_offsets,
+)
 from quarry.operators.normalize import dimension_ids, lookup_ids
 from quarry.operators.reports import (
     distinct_values,
@@ -39,6 +44,8 @@ __all__ = [
     "append_rows",
     "apply_changes",
     "assign_dense_ids",
+    "assign_dense_ids_with_count",
+    "assign_ids_by_file",
     "changes_per_name",
     "classify_params",
     "create_table",
@@ -63,6 +70,7 @@ __all__ = [
     "pair_weighted_average",
     "rejected_lines",
     "replay",
+    "running_offsets",
     "top_k",
     "write_table",
 ]
