@@ -47,7 +47,7 @@ def codewords(languages: int) -> np.ndarray:
     """
     if languages <= 7:
         columns = [(1, *c) for c in product((1, -1), repeat=max(languages - 1, 0)) if -1 in c]
-        return np.array(columns, dtype=float).T.reshape(languages, -1)
+        return np.array(columns, dtype=float).T.reshape(languages, len(columns))
     code = np.random.default_rng(7).choice([1.0, -1.0], (languages, int(12 * np.log2(languages))))
     code[0], code[1] = 1, -1  # so that each bit has both signs
     return code
