@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.conform import Field, blank_to_null, conform, is_decimal_text
+from quarry.functions.conform import Field, blank_to_null, conform, is_decimal_text, to_double
 from quarry.operators.ids import assign_dense_ids
 from quarry.operators.normalize import dimension_ids, lookup_ids
 from quarry.operators.reports import filter_at_max, join_dimension_average, top_k
 from quarry.operators.sinks import export_json_records, write_table
 from quarry.sources.csv_lines import positional_fields
 from quarry.sources.json_array import explode_json_array
-from quarry.sources.tables import read_table, spread_files
+from quarry.sources.tables import read_table
 from quarry.workspace import new_run_dir
 
 LISTING_KEYS = ["Manufacturer", "Model", "Sales_in_thousands", "__year_resale_value"]
@@ -159,8 +159,8 @@ def facts_of(listings: DataFrame, manufacturers: DataFrame) -> DataFrame:
     return keyed.select(
         "Manufacturer_id",
         "Model",
-        blank_to_null(F.col("Sales_in_thousands")).try_cast("double").alias("Sales_in_thousands"),
-        blank_to_null(F.col("__year_resale_value")).try_cast("double").alias("__year_resale_value"),
+        to_double(F.col("Sales_in_thousands")).alias("Sales_in_thousands"),
+        to_double(F.col("__year_resale_value")).alias("__year_resale_value"),
     )
 
 
@@ -233,7 +233,7 @@ def conform_spec_lines(lines: DataFrame) -> DataFrame:
 
     Blank fields are null, except the vehicle type, which is kept as given.
     """
-    data = spread_files(lines.where(F.col("line_no") > 1), "file_name", "line_no").withColumn(
+    data = lines.where(F.col("line_no") > 1).withColumn(
         "__fields", positional_fields(F.col("line"))
     )
     fits = F.size("__fields") == len(SPEC_NAMES)

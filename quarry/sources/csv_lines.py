@@ -18,16 +18,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import spread_files
-
-# A comma splits fields only when an even number of quotes follows it, i.e.
-# when it is outside every quoted field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it.  A quote opens a quoted field only where the
+# field starts; anywhere else it is an ordinary character.
+_COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, removing quotes and undoubling inner ones."""
-    parts = F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), F.lit(1))
     return F.transform(
         parts,
         lambda p: F.when(
@@ -56,7 +54,7 @@ def read_named_csv(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     count differs from their header's, with a reason.
     """
     headers = header_columns(lines)
-    data = spread_files(lines.where(F.col("line_no") > 1), "file_name", "line_no").withColumn(
+    data = lines.where(F.col("line_no") > 1).withColumn(
         "fields", csv_fields(F.col("line"))
     )
     joined = data.join(headers, "file_name", "inner")

@@ -52,9 +52,13 @@ def _field(record: dict, key: str, kind: str, i: int):
         return None
     if kind == "long":
         if isinstance(value, int) and not isinstance(value, bool):
+            if not -(2**63) <= value < 2**63:
+                raise RefusedPayload(f"record {i}: {key} does not fit 64 bits")
             return value
         raise RefusedPayload(f"record {i}: {key} is a {type(value).__name__}, not an integer")
     if isinstance(value, str):
+        if any("\ud800" <= c <= "\udfff" for c in value):
+            raise RefusedPayload(f"record {i}: {key} is not valid text")
         return value
     raise RefusedPayload(f"record {i}: {key} is a {type(value).__name__}, not text")
 

@@ -32,18 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread_files(files: DataFrame, *keys: str) -> DataFrame:
-    """Spread a small raw table over the cluster's cores before parsing it.
-
-    A table of whole files is few rows of large values, and a small table of
-    lines is one Parquet row group, so either can arrive as a single scan
-    partition and be parsed by one task.  When the scan yields fewer
-    partitions than the default parallelism, the rows are hashed by ``keys``
-    (default: the file name) into that many partitions - one shuffle of a
-    small input; larger tables keep their scan partitioning untouched.
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a table of whole files out by file name before they are parsed.
+
+    Such a table has few rows of large values, so a single scan partition can
+    hold most of the parsing.  The shuffle takes its size from AQE.
     """
-    spark = files.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, *(keys or ("file_name",)))
+    return files.repartition("file_name")

@@ -34,7 +34,9 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType())])
     try:
         return spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

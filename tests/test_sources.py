@@ -124,7 +124,8 @@ def test_decode_msgpack_files(spark):
     rows = decode_msgpack_files(files, ["artist", "song", "year", "tempo", "explicit"]).orderBy("file_name", "rec_idx").collect()
     assert tuple(rows[0])[:7] == ("a.msgpack", 0, "x", None, "2001", "120.5", "true")
     assert tuple(rows[1])[:7] == ("a.msgpack", 1, None, None, None, None, None)
-    assert rows[2].file_name == "broken.msgpack" and rows[2].rec_idx is None and rows[2].decode_error
+    assert (rows[2].file_name, rows[2].rec_idx, rows[2].decode_error) == ("a.msgpack", 2, "item 2 is not a map")
+    assert rows[3].file_name == "broken.msgpack" and rows[3].rec_idx is None and rows[3].decode_error
 
 
 def test_pickle_refuses_classes(spark):
