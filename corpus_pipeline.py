@@ -21,8 +21,13 @@ from quarry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
+    """Drop documents in which no language can be told: those without a letter.
+
+    That holds also when no document names its language, so that none is learned.
+    """
     model = train_language_model(docs)
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(identify_language(model, F.col("text")).lang_pred != UNKNOWN)
 
 

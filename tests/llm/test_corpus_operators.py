@@ -152,6 +152,12 @@ def test_language_is_told_for_unseen_texts(spark):
     assert {r.p for r in nothing.collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 !", None), (4, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {1, 2}
+
+
 def test_fingerprints_follow_the_text(docs, no_docs):
     texts = [t or "" for t in _texts()]
     prints = {r.doc_id: r.fingerprint for r in fingerprint_documents(docs).collect()}
