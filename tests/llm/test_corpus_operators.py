@@ -217,6 +217,16 @@ def test_personal_data_is_found_and_redacted(spark):
             assert r.out == r.text
 
 
+def test_secrets_are_found_after_words_of_any_case(spark):
+    # these secrets are made up for the test
+    secret = "0a1b2c3d4e5f60718293"
+    cues = ["token = ", "TOKEN = \"", "API_KEY=", "Password: ", "Secret='"]
+    table = spark.createDataFrame([(c + secret,) for c in [*cues, "BROKEN = "]], "text string")
+    spans = table.select("text", personal_data.proposed_spans(F.col("text")).alias("spans")).collect()
+    found = {r.text: [(s.start, s.end, s.kind) for s in r.spans] for r in spans}
+    assert found == {c + secret: [(len(c), len(c + secret), "secret")] for c in cues} | {"BROKEN = " + secret: []}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     encoded = {r.doc_id for r in corpus_pipeline.run(spark, sf0001).collect()}
