@@ -115,6 +115,15 @@ def test_unpack_round_trip():
     assert as_text(True) == "true" and as_text(3) == "3" and float(as_text(0.1)) == 0.1
 
 
+def test_deeply_nested_values_keep_their_content():
+    shallow = [1, {"a": [None, True, b"x"], 2: {}}, [], "it's", {"b": 1.5, "c": [2]}]
+    assert as_text(shallow) == repr(shallow)
+    depth = 20_000
+    one, two = (b"\x91" * depth + last for last in (b"\x01", b"\x02"))
+    assert as_text(unpack(one)) == "[" * depth + "1" + "]" * depth
+    assert list(unpack(b"\x82" + one + b"\x07" + two + b"\x08").values()) == [7, 8]
+
+
 def test_decode_msgpack_files(spark):
     records = [{"artist": "x", "year": 2001, "tempo": 120.5, "explicit": True, "extra": 1}, {"song": None}, "odd"]
     files = spark.createDataFrame(
