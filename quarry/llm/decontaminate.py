@@ -3,8 +3,9 @@
 Each window of ten words is hashed under a few fixed masks that each ignore
 some of its words, so a window still matches when a word under a gap was
 changed.  Where a document and a benchmark item share such a hash, they are
-laid over each other at that place and compared word by word; the longest
-stretch with over four fifths of its words equal decides.
+laid over each other at that place and compared word by word.  Of the
+stretches with over four fifths of their words equal, the one with the most
+equal words decides.
 
 The benchmark goes to the tasks in blocks of bounded size, one pass over the
 documents for each, so it may be of any size.  There is no shuffle.
@@ -71,15 +72,23 @@ class SeedIndex:
         return found
 
     def overlap(self, words: np.ndarray, item: int, shift: int) -> tuple[int, int, int]:
-        """The best stretch at one alignment: its first word, its length and its equal words."""
+        """The best stretch at one alignment: its first word, its length and its equal words.
+
+        It begins and ends with an equal word.
+        """
         theirs = self.words[item]
         low, high = max(0, shift), min(len(words), shift + len(theirs))
         equal = words[low:high] == theirs[low - shift : high - shift]
         score = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH_COST))])
-        gain = score - np.minimum.accumulate(score)
-        end = int(gain.argmax())
-        start = int(np.flatnonzero(score[: end + 1] == score[: end + 1].min())[-1])
-        return low + start, end - start, int(equal[start:end].sum())
+        # the furthest end of each start is the last place with a higher score
+        highest_after = np.maximum.accumulate(score[::-1])[::-1]
+        ends = np.maximum(np.searchsorted(-highest_after, -score) - 1, np.arange(len(score)))
+        count = np.concatenate([[0], np.cumsum(equal)])
+        start = int((count[ends] - count).argmax())
+        places = start + np.flatnonzero(equal[start : ends[start]])
+        if not len(places):
+            return low, 0, 0
+        return low + int(places[0]), int(places[-1] - places[0]) + 1, len(places)
 
 
 def _overlaps(index: SeedIndex, min_equal: int) -> F.arrow_udf:

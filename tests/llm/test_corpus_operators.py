@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import jobs, personal_data
-from quarry.llm.decontaminate import benchmark_overlaps
+from quarry.llm.decontaminate import SeedIndex, benchmark_overlaps
+from quarry.llm.hashing import word_hashes
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
 from quarry.llm.licenses import scan_licenses
@@ -185,6 +186,29 @@ def test_changed_benchmark_passages_are_found(spark):
     assert table.where(F.size(benchmark_overlaps(benchmark.limit(0), F.col("text"))) > 0).count() == 0
 
 
+def test_best_stretch_has_the_most_equal_words():
+    rng = random.Random(3)
+    for _ in range(300):
+        theirs = [f"w{i}" for i in range(rng.randint(10, 24))]
+        ours = [w if rng.random() < 0.8 else "other" for w in theirs]
+        equal = [a == b for a, b in zip(ours, theirs)]
+        ranges = [(s, e) for s in range(len(equal)) for e in range(s + 1, len(equal) + 1)]
+        most = max((sum(equal[s:e]) for s, e in ranges if 5 * sum(equal[s:e]) > 4 * (e - s)), default=0)
+        index = SeedIndex.build([(1, " ".join(theirs).encode())], min_words=5)
+        word, size, found = index.overlap(word_hashes(" ".join(ours).encode()), 0, 0)
+        assert found == most == sum(equal[word : word + size])
+        assert 5 * found > 4 * size or not most
+
+
+def test_short_passages_with_two_changed_words_are_found(spark):
+    item = [f"word{i}" for i in range(16)]
+    text = " ".join(["before", *item[:7], "new", "words", *item[9:], "after"])
+    table = spark.createDataFrame([(text,)], "text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = table.select(F.explode(benchmark_overlaps(benchmark, F.col("text"))).alias("o")).select("o.*").collect()
+    assert [tuple(r) for r in found] == [(7, 1, 16, 14)]
+
+
 def test_licence_names_and_notices(spark):
     grant = "permission is hereby granted free of charge to ANY person obtaining a copy of this thing and associated documentation files to deal in the software without restriction including without limitation the rights to use copy modify"
     texts = ["The MIT License, not the Apache-License. cc by cc by", grant, None, "mit and license", ""]
