@@ -21,9 +21,10 @@ from quarry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter.
+    """Drop documents in which no language can be told.
 
-    That holds also when no document names its language, so that none is learned.
+    Those are in none of the languages that the documents name, or have no
+    letter.  When no document names its language, only the latter go.
     """
     model = train_language_model(docs)
     if not model.names:

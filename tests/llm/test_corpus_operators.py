@@ -153,6 +153,20 @@ def test_language_is_told_for_unseen_texts(spark):
     assert {r.p for r in nothing.collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    # made-up languages that differ in their letters; the last rows are in none of them
+    rng = random.Random(2)
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+
+    rows = [(lang, text(letters)) for lang, letters in (("aa", "abcde"), ("bb", "defgh"), ("cc", "ghiab")) for _ in range(250)]
+    rows += [(None, text(letters)) for letters in ("uvwxyz", "жзийклм", "mnopqrstuvwxyz") for _ in range(5)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, table, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(750))
+
+
 def test_unlabelled_documents_stay(spark):
     rows = [(1, "some words", None), (2, "é", None), (3, "12 !", None), (4, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
