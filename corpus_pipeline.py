@@ -32,11 +32,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(identify_language(model, F.col("text")).lang_pred != UNKNOWN)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a long that no two rows share.
+
+    It is the ``doc_id``; rows without one, and all but one of the rows that
+    share one, get a key from 2^62 up.
+    """
+    own = F.col("doc_id").cast("long")
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    repeated = store(counts.where("copies > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    # stored, so that the numbers of these few rows stay the same
+    odd = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    odd = store(odd.withColumn("row_no", F.monotonically_increasing_id()), "rows-without-own-id")
+    if odd.isEmpty():
+        return docs.withColumn("row_key", own)
+    first = odd.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_no").alias("row_no")).select("row_no", F.lit(True).alias("first"))
+    new_key = F.xxhash64("row_no").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    odd = odd.join(first, "row_no", "left").withColumn("row_key", F.when(F.col("first"), own).otherwise(new_key))
+    single = docs.where("doc_id is not null").join(repeated, "doc_id", "left_anti").withColumn("row_key", own)
+    return single.unionByName(odd.select(single.columns))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id of each group of near copies."""
-    groups = link_near_copies(docs)
-    surplus = store(groups.where("component_id != doc_id").select("doc_id"), "surplus-copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of the smallest id of each group of near copies.
+
+    Rows that share an id, or have none, are documents of their own: of those
+    that are near copies one stays, and the others all stay.
+    """
+    keyed = with_row_keys(docs)
+    groups = link_near_copies(keyed, id_col="row_key")
+    surplus = store(groups.where("component_id != row_key").select("row_key"), "surplus-copies")
+    return keyed.join(surplus, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -265,6 +265,15 @@ def test_secrets_are_found_after_words_of_any_case(spark):
     assert found == {c + secret: [(len(c), len(c + secret), "secret")] for c in cues} | {"BROKEN = " + secret: []}
 
 
+def test_one_near_copy_stays_of_repeated_and_missing_ids(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(20)) for c in "abcd")
+    rows = [(1, one), (1, one), (5, one), (2, two), (2, three), (None, four), (None, four), (None, two), (None, "alone here"), (7, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()]
+    assert sorted(t for _, t in kept) == sorted([one, two, three, four, "alone here", ""])
+    assert (1, one) in kept and (2, three) in kept
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     encoded = {r.doc_id for r in corpus_pipeline.run(spark, sf0001).collect()}
