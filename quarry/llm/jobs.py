@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import personal_data
+from quarry.llm.alignment import align_tokens, score_links
 from quarry.llm.decontaminate import benchmark_overlaps
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
@@ -154,3 +155,18 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(certain), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece vocabulary line up in each document.
+
+    ``groups_sha256`` is the digest of the aligned groups; texts without tokens
+    have an empty one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    stored = store(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned-tokens")
+    return score_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
