@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import personal_data
 from quarry.llm.alignment import align_tokens, score_links
+from quarry.llm.chat_format import format_chats, formatted_text, learned_text, read_messages, text_part
 from quarry.llm.decontaminate import benchmark_overlaps
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
@@ -21,6 +22,7 @@ from quarry.llm.licenses import scan_licenses
 from quarry.llm.phrase_prints import half_edited_likeness
 from quarry.llm.pieces import decode_pieces, encode_pieces
 from quarry.llm.sharding import shard_by_bytes
+from quarry.llm.spelling import count_words, group_variants
 from quarry.llm.storage import store
 from quarry.llm.token_lengths import context_limits, length_histogram, token_lengths
 from quarry.llm.warc import read_warc, write_warc
@@ -170,3 +172,27 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_links(stored).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format chats for training and report each as read back from its formatted text.
+
+    ``turns_sha256`` digests role and text of every turn, each with a line feed
+    after it; ``loss_chars`` and ``loss_sha256`` are of the text that is learned.
+    """
+    chats = format_chats(conversations.withColumn("content", text_part(F.col("text"))))
+    read = chats.select("*", formatted_text(F.col("pieces")).alias("formatted"), learned_text(F.col("pieces")).alias("learned"))
+    turns = F.transform(read_messages(F.col("formatted")), lambda m: F.concat(m.role, F.lit("\n"), m.text, F.lit("\n")))
+    return read.select("*", turns.alias("turns")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of all texts with the form that each is most likely a misspelling of."""
+    return group_variants(count_words(docs))
