@@ -3,8 +3,8 @@
 Each text is encoded whole by both.  Where a token that starts with a blank
 begins in both encodings, their bytes up to there are the same; these anchors
 cut a text into windows, mostly single words.  A window is known by the ids in
-it, so its alignment is worked out once and looked up from then on.  Every
-window's bytes are compared between the two and with the text.
+it, so its alignment is worked out once and looked up from then on.  Before
+that, the tokens of both are checked to spell the text byte by byte.
 
 Two tokens are linked where they share bytes.  How often each pair of ids is
 linked is counted over all texts; the pairs that occur most often, up to a
@@ -14,7 +14,6 @@ fixed number, are then looked up in memory, all others through a join.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,23 +26,28 @@ from quarry.llm.storage import store
 
 SLICE = 1 << 18  # longer texts are encoded in slices of about so many characters
 WORD_START = re.compile(r"(?<=\S) (?=\S)")  # where a slice may end: no token reaches over it
-LONG_WINDOW = 64  # tokens; longer windows hardly ever come again
-CACHED_WINDOWS = 1 << 18
+CACHED_WINDOWS = 1 << 16
+OF_B = np.uint32(1 << 31)
 KNOWN_PAIRS = 1 << 20  # pairs of ids looked up in memory: 17 bytes each
 
 
 class TokenBytes:
-    """The bytes of each token id, with their number and whether they start with a blank."""
+    """What the token ids of one vocabulary stand for.
 
-    def __init__(self, tokens: dict[int, bytes]):
+    ``listed`` is each id as text with a comma behind it, and then once more
+    with ``last``, for the end of a group.
+    """
+
+    def __init__(self, tokens: dict[int, bytes], last: str):
         size = max(tokens) + 1
         self.bytes = [tokens.get(i, b"") for i in range(size)]
         self.size = np.array([len(b) for b in self.bytes])
         self.marked = np.array([b[:1] == b" " for b in self.bytes])
+        self.listed = np.array([f"{i}{mark}".encode() for mark in (",", last) for i in range(size)], dtype=object)
+        self.listed_size = np.array([len(t) for t in self.listed])
 
-    def starts(self, ids: np.ndarray) -> tuple[np.ndarray, int]:
-        ends = np.cumsum(self.size[ids])
-        return ends - self.size[ids], int(ends[-1])
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join([self.bytes[i] for i in ids])
 
 
 def piece_bytes(model) -> dict[int, bytes]:
@@ -56,69 +60,71 @@ def piece_bytes(model) -> dict[int, bytes]:
 
 
 class WindowAligner:
-    """Aligns the two encodings of a text, window by window, and remembers windows."""
+    """Aligns the two encodings of texts, window by window, and remembers windows."""
 
     def __init__(self, a: TokenBytes, b: TokenBytes):
         self.a, self.b = a, b
-        self.known: dict[tuple[bytes, bytes], tuple | None] = {}
-
-    def _window(self, a_ids: list[int], b_ids: list[int]) -> tuple | None:
-        """``bytes, groups, number of groups, links`` of a window; None if the bytes differ."""
-        a_parts, b_parts = [self.a.bytes[i] for i in a_ids], [self.b.bytes[i] for i in b_ids]
-        spelled = b"".join(a_parts)
-        if spelled != b"".join(b_parts):
-            return None
-        links, groups, x, y = [], [], 0, 0
-        a, b, a_end, b_end = a_ids[0], b_ids[0], len(a_parts[0]), len(b_parts[0])
-        a_group, b_group = str(a), str(b)
-        while True:
-            links.append(a << 32 | b)
-            behind_a, behind_b = a_end <= b_end, b_end <= a_end
-            if shared := behind_a and behind_b:
-                groups.append(f"{a_group}|{b_group}")
-                if a_end == len(spelled):
-                    return spelled, ";".join(groups), len(groups), array("q", links).tobytes()
-            if behind_a:
-                x += 1
-                a, a_end = a_ids[x], a_end + len(a_parts[x])
-                a_group = str(a) if shared else f"{a_group},{a}"
-            if behind_b:
-                y += 1
-                b, b_end = b_ids[y], b_end + len(b_parts[y])
-                b_group = str(b) if shared else f"{b_group},{b}"
-
-    def align(self, text: bytes, a_list: list[int], b_list: list[int]) -> list[tuple] | None:
-        """The windows of a text, in order; None if the tokens of one side don't spell it."""
-        a_ids, b_ids = np.array(a_list, np.uint32), np.array(b_list, np.uint32)
-        if not len(a_ids) or not len(b_ids):
-            return None
-        (a_starts, a_size), (b_starts, b_size) = self.a.starts(a_ids), self.b.starts(b_ids)
-        if not a_size == b_size == len(text):
-            return None
-        b_marked = np.zeros(b_size, dtype=bool)
+        # groups, their number and the links of a window, by the bytes of its ids
+        self.known: dict[bytes, tuple[bytes, int, bytes]] = {}
+
+    def windows(self, a_ids: np.ndarray, b_ids: np.ndarray) -> list[bytes]:
+        """Cut the encodings of one text where tokens that start with a blank begin in both.
+
+        A window is the bytes of its A ids and then of its B ids, which have ``OF_B`` set.
+        """
+        a_starts, b_starts = (np.cumsum(side.size[ids]) - side.size[ids] for side, ids in ((self.a, a_ids), (self.b, b_ids)))
+        b_marked = np.zeros(b_starts[-1] + 1, dtype=bool)
         b_marked[b_starts[self.b.marked[b_ids]]] = True
-        a_cuts = np.flatnonzero(self.a.marked[a_ids])
+        a_cuts = np.flatnonzero(self.a.marked[a_ids] & (a_starts <= b_starts[-1]))
         a_cuts = a_cuts[b_marked[a_starts[a_cuts]]]
         b_cuts = np.searchsorted(b_starts, a_starts[a_cuts])
-        a_cuts, b_cuts = a_cuts.tolist(), b_cuts.tolist()
-        if a_cuts[:1] != [0]:
-            a_cuts, b_cuts = [0, *a_cuts], [0, *b_cuts]
-        a_cuts.append(len(a_ids))
-        b_cuts.append(len(b_ids))
-        a_bytes, b_bytes, known, found = a_ids.tobytes(), b_ids.tobytes(), self.known, []
-        for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-            key = a_bytes[4 * i : 4 * j], b_bytes[4 * k : 4 * m]
-            window = known.get(key)
-            if window is None:
-                window = self._window(a_list[i:j], b_list[k:m])
-                if window is None:
-                    return None
-                if j - i + m - k <= LONG_WINDOW:
-                    known[key] = window
-            found.append(window)
-        if len(known) > CACHED_WINDOWS:
-            known.clear()
-        return found if b"".join([w[0] for w in found]) == text else None
+        a_cuts, b_cuts = np.append(a_cuts, len(a_ids)), np.append(b_cuts, len(b_ids))
+        both = np.empty(len(a_ids) + len(b_ids), dtype=np.uint32)
+        both[np.arange(len(a_ids)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a_ids
+        both[np.arange(len(b_ids)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = b_ids | OF_B
+        cuts, ids = (4 * (a_cuts + b_cuts)).tolist(), both.tobytes()
+        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
+
+    def learn(self, windows: list[bytes]) -> None:
+        """Align windows, all at once: ends shared by both sides end a group, stretches between ends are links."""
+        both, count = np.frombuffer(b"".join(windows), np.uint32), np.cumsum([len(w) // 4 for w in windows])
+        of_b = both >= OF_B
+        a_ids, b_ids = both[~of_b], both[of_b] ^ OF_B
+        a_ends, b_ends = np.cumsum(self.a.size[a_ids]), np.cumsum(self.b.size[b_ids])
+        a_last, b_last = (np.zeros(a_ends[-1] + 1, dtype=bool) for _ in range(2))
+        a_last[a_ends], b_last[b_ends] = True, True
+        ends, shared = np.flatnonzero(a_last | b_last), np.flatnonzero(a_last & b_last)
+        links = a_ids[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b_ids[np.searchsorted(b_ends, ends)]
+
+        # a group lists its A ids, then its B ids
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_place = np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)
+        b_place = np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, "right")
+        texts, sizes = np.empty(len(a_ids) + len(b_ids), dtype=object), np.empty(len(a_ids) + len(b_ids), dtype=np.int64)
+        for side, ids, place, last in ((self.a, a_ids, a_place, b_last[a_ends]), (self.b, b_ids, b_place, a_last[b_ends])):
+            listed = ids + last * np.int64(len(side.bytes))
+            texts[place], sizes[place] = side.listed[listed], side.listed_size[listed]
+        text, text_ends = b"".join(texts.tolist()), np.cumsum(sizes)
+
+        bounds = a_ends[np.cumsum(~of_b)[count - 1] - 1]
+        cuts = text_ends[count - 1], np.searchsorted(shared, bounds) + 1, 8 * (np.searchsorted(ends, bounds) + 1)
+        links, at = links.tobytes(), (0, 0, 0)
+        for window, *to in zip(windows, *(c.tolist() for c in cuts)):
+            self.known[window] = text[at[0] : to[0]], to[1] - at[1], links[at[2] : to[2]]
+            at = to
+
+    def align(self, texts: list[tuple[bytes, list[int], list[int]]]) -> list[list[tuple[bytes, int, bytes]] | None]:
+        """The aligned windows of each text; None if the tokens of one side don't spell it."""
+        cut = [
+            self.windows(np.array(a, np.uint32), np.array(b, np.uint32))
+            if a and b and self.a.spell(a) == text == self.b.spell(b) else None
+            for text, a, b in texts
+        ]
+        if len(self.known) > CACHED_WINDOWS:
+            self.known.clear()
+        if new := set().union(*filter(None, cut)).difference(self.known):
+            self.learn(list(new))
+        return [None if windows is None else [self.known[w] for w in windows] for windows in cut]
 
 
 def text_slices(text: str) -> list[str]:
@@ -151,28 +157,28 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str =
         ranks = read_ranks(files.value[0])
         bpe = ByteBpe(ranks)
         model = sentencepiece.SentencePieceProcessor(model_proto=files.value[1])
-        aligner = WindowAligner(TokenBytes({i: b for b, i in ranks.items()}), TokenBytes(piece_bytes(model)))
+        aligner = WindowAligner(
+            TokenBytes({i: b for b, i in ranks.items()}, last="|"), TokenBytes(piece_bytes(model), last=";")
+        )
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), 128):
+                part = batch.slice(at, 128)
                 sizes, groups, links = [], [], []
                 for text in part.column(1):
-                    windows, n_a, n_b = [], 0, 0
-                    for piece in text_slices(text.as_py() or ""):
-                        a_ids, b_ids = bpe.encode(" " + piece) if piece else [], model.encode(piece)
-                        found = aligner.align(b" " + piece.encode(), a_ids, b_ids)
-                        if found is None:
-                            windows, n_a, n_b = [], 0, 0
-                            break
-                        windows += found
-                        n_a, n_b = n_a + len(a_ids), n_b + len(b_ids)
-                    sizes.append((n_a, n_b, sum([w[2] for w in windows])))
-                    groups.append(";".join([w[1] for w in windows]))
-                    links.append(b"".join([w[3] for w in windows]))
+                    slices = text_slices(text.as_py() or "")
+                    encoded = [(b" " + s.encode(), bpe.encode(" " + s), model.encode(s)) for s in slices if s]
+                    found = aligner.align(encoded)
+                    if None in found:
+                        encoded, found = [], []
+                    windows = [w for windows in found for w in windows]
+                    sizes.append((sum(len(a) for _, a, _ in encoded), sum(len(b) for *_, b in encoded), sum([w[1] for w in windows])))
+                    groups.append(b"".join([w[0] for w in windows])[:-1])
+                    links.append(b"".join([w[2] for w in windows]))
                 ends = np.cumsum([0, *(len(b) // 8 for b in links)], dtype=np.int32)
                 links = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), np.int64)))
                 counts = [pa.array(c, pa.int64()) for c in zip(*sizes)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *counts, pa.array(groups), links], names=names)
+                groups = pa.array(groups, pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), *counts, groups, links], names=names)
 
     names = ["id", "n_a", "n_b", "n_groups", "groups", "links"]
     id_type = docs.schema[id_col].dataType.simpleString()
