@@ -17,6 +17,7 @@ from quarry.functions.conform import (
     to_double,
     to_long,
 )
+from quarry.functions.dates import sale_day
 
 __all__ = [
     "Field",
@@ -27,6 +28,7 @@ __all__ = [
     "is_decimal_text",
     "is_integer_text",
     "parse_month_day_year",
+    "sale_day",
     "strip_blanks",
     "to_double",
     "to_long",

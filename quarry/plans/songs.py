@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
-from quarry.operators.ids import assign_ids_by_file
+from quarry.operators.ids import assign_dense_ids, assign_ids_by_file
 from quarry.operators.reports import (
     filter_expression,
     frequency_values,
@@ -55,6 +55,10 @@ SONG_FIELDS = [
     Field("loudness", "double", 0.0),
 ]
 SONG_COLUMNS = ["id"] + SONG_KEYS
+SONG_TABLE = (
+    "id bigint, artist string, song string, duration_ms bigint, year bigint, tempo double, genre string, "
+    "instrumentalness double, explicit boolean, loudness double"
+)
 NUMERIC_COLUMNS = {"duration_ms", "year", "tempo", "instrumentalness", "loudness"}
 TEXT_COLUMNS = {"artist", "song", "genre"}
 LOAD_ORDER = ["source_rank", "file_name", "position"]
@@ -231,6 +235,76 @@ def songs_append_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(table)
 
 
+# --- each song once ----------------------------------------------------------
+
+SONGS_DUPLICATE_FILES_SQL = """
+SELECT file_name, copy_of
+FROM (SELECT file_name, min(file_name) OVER (PARTITION BY payload) AS copy_of FROM song_packs)
+WHERE file_name <> copy_of
+"""
+
+
+def duplicate_files(packs: DataFrame) -> DataFrame:
+    """Files whose payload another file has, with the first of those files by name.
+
+    Payloads are told apart by SHA-256 and length, so only digests are shuffled;
+    a payload that very many files have costs one row per partition.
+    """
+    digests = packs.select("file_name", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
+    copied = digests.groupBy("digest", "size").agg(F.min("file_name").alias("copy_of"), F.count("*").alias("files"))
+    found = digests.join(copied.where("files > 1"), ["digest", "size"])
+    return found.where("file_name != copy_of").select("file_name", "copy_of")
+
+
+def songs_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song files that are byte copies of another, so that each payload can be loaded once on purpose."""
+    return duplicate_files(read_table(spark, data_dir, "song_packs"))
+
+
+def distinct_songs(records: DataFrame) -> DataFrame:
+    """Each song once, with ``first``: where it first occurs in load order.
+
+    Songs are the same if all their columns are equal.
+    """
+    place = F.struct(*LOAD_ORDER)
+    return records.groupBy(*SONG_KEYS).agg(F.min(place).alias("first"))
+
+
+def load_new_songs(spark: SparkSession, packs: DataFrame, texts: DataFrame, out: str, run: str) -> int:
+    """Add to ``out/songs`` the songs of these files that it does not hold yet; return how many.
+
+    New songs get ids from the table's greatest on, in the order in which they
+    first occur.  What is set aside goes to ``out/songs_rejected`` under the name
+    of the ``run``, so loading under that name again replaces it.
+    """
+    conformed = stage_records(spark, raw_song_records(packs, texts), f"{out}/song_records/{run}")
+    write_table(quarantined(conformed), f"{out}/songs_rejected/run={run}", "overwrite")
+    stored = spark.read.schema(SONG_TABLE).parquet(f"{out}/songs")
+    songs, held = distinct_songs(accepted(conformed)).alias("new"), stored.alias("held")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in SONG_KEYS]
+    new = songs.join(held, same, "left_anti")
+    last = stored.agg(F.max("id")).first()[0] or 0
+    numbered = assign_dense_ids(new, [f"first.{c}" for c in LOAD_ORDER], start=last).select(*SONG_COLUMNS)
+    write_table(numbered, f"{out}/songs", "append")
+    return (spark.read.schema(SONG_TABLE).parquet(f"{out}/songs").agg(F.max("id")).first()[0] or 0) - last
+
+
+def songs_load_once(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The songs table with each song stored once, however often its file is copied or loaded.
+
+    The files are loaded twice; the second load finds nothing new.
+    """
+    out = _out(spark, out_dir, "songs_load_once")
+    write_table(spark.createDataFrame([], SONG_TABLE), f"{out}/songs", "overwrite")
+    for run in ("first", "second"):
+        added = load_new_songs(
+            spark, read_table(spark, data_dir, "song_packs"), read_table(spark, data_dir, "song_texts"), out, run
+        )
+    if added:
+        raise RuntimeError(f"loading the same files again added {added} songs")
+    return spark.read.schema(SONG_TABLE).parquet(f"{out}/songs")
+
+
 # --- reports -----------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ SCHEMAS = {
     "books": "title string, author string, genre string, pages bigint, "
     "published_year bigint, isbn string, rating double, views bigint",
     "book_sales": "title string, price bigint, place string, date string",
+    "sale_arrivals": "sale_no bigint, arrived_on date, title string, price bigint, place string, date string",
     "sale_packs": "file_name string, payload binary",
     "song_packs": "file_name string, payload binary",
     "song_texts": "file_name string, content string",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 TABLES = [
     "books",
     "book_sales",
+    "sale_arrivals",
     "sale_packs",
     "song_packs",
     "song_texts",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import books, cars
+from quarry.plans import books, cars, sales, songs
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -28,6 +28,11 @@ CASES = [
     (cars.cars_avg_sales_by_manufacturer, cars.CARS_AVG_SALES_BY_MANUFACTURER_SQL, False),
     (cars.cars_largest_engine, cars.CARS_LARGEST_ENGINE_SQL, False),
     (cars.cars_longer_than_180, cars.CARS_LONGER_THAN_180_SQL, False),
+    (sales.sales_by_month, sales.SALES_BY_MONTH_SQL, False),
+    (sales.sales_late_arrivals, sales.SALES_LATE_ARRIVALS_SQL, False),
+    (sales.sales_month_restated, sales.SALES_MONTH_RESTATED_SQL, False),
+    (sales.sales_unmatched_titles, sales.SALES_UNMATCHED_TITLES_SQL, False),
+    (songs.songs_duplicate_files, songs.SONGS_DUPLICATE_FILES_SQL, False),
 ]
 
 
