@@ -7,6 +7,7 @@ from quarry.operators.changes import (
     rejected_lines,
     replay,
 )
+from quarry.operators.history import change_history
 from quarry.operators.ids import (
     assign_dense_ids,
     assign_dense_ids_with_count,
@@ -46,6 +47,7 @@ __all__ = [
     "assign_dense_ids",
     "assign_dense_ids_with_count",
     "assign_ids_by_file",
+    "change_history",
     "changes_per_name",
     "classify_params",
     "create_table",

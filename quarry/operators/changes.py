@@ -95,8 +95,8 @@ def rejected_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def _line_effects(log: DataFrame) -> DataFrame:
-    """One row per effective line: the name, its seq and its contribution to each aggregate."""
+def _line_effects(log: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per effective line: its keys, its seq and its contribution to each aggregate."""
     m = F.col("method")
     lines = classify_params(log).where(m.isin(*KNOWN_METHODS) & ~F.col("rejected"))
     p = F.col("p")
@@ -111,7 +111,7 @@ def _line_effects(log: DataFrame) -> DataFrame:
         ),
     )
     return lines.select(
-        "name",
+        *keys,
         "seq",
         price_map.alias("price_map"),
         (is_price & p.isNull()).alias("price_null"),
@@ -175,9 +175,13 @@ def _combine(rows: DataFrame, group_cols: list[str], pos) -> DataFrame:
     )
 
 
-def changes_per_name(log: DataFrame, max_seq: int, chunk: int = 1 << 16) -> DataFrame:
+def changes_per_name(
+    log: DataFrame, max_seq: int, chunk: int = 1 << 16, keys: tuple[str, ...] = ("name",)
+) -> DataFrame:
     """Reduce a sequenced log to one row per name with the composed effect of its lines.
 
+    With more ``keys``, such as the file, there is a row for each combination.
+
     ``log`` needs ``seq`` (unique, ascending in log order, at most
     ``max_seq``), ``name``, ``method`` and ``param``.  While positions span
     more than one chunk, rows are merged per (name, position div chunk) and
@@ -186,15 +190,15 @@ def changes_per_name(log: DataFrame, max_seq: int, chunk: int = 1 << 16) -> Data
     """
     if chunk < 2:
         raise ValueError("chunk must be at least 2")
-    rows = _line_effects(log).withColumnRenamed("seq", "__pos")
+    rows = _line_effects(log, keys).withColumnRenamed("seq", "__pos")
     top = max(int(max_seq), 0)
     while top >= chunk:
         rows = rows.withColumn("__chunk", F.expr(f"__pos div {chunk}"))
-        rows = _combine(rows, ["name", "__chunk"], F.col("__chunk")).withColumnRenamed(
+        rows = _combine(rows, [*keys, "__chunk"], F.col("__chunk")).withColumnRenamed(
             "__chunk", "__pos"
         )
         top //= chunk
-    return _combine(rows, ["name"], F.lit(0).cast("bigint"))
+    return _combine(rows, [*keys], F.lit(0).cast("bigint"))
 
 
 def apply_changes(snapshot: DataFrame, per_name: DataFrame) -> DataFrame:

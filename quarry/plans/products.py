@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.conform import Field, conform
 from quarry.operators.changes import SNAPSHOT_COLUMNS, rejected_lines, replay
+from quarry.operators.history import change_history
 from quarry.operators.ids import assign_dense_ids, assign_ids_by_file, running_offsets
 from quarry.operators.reports import grouped_summary, top_k
 from quarry.operators.sinks import export_json_arrays, json_array_lines, write_table
@@ -77,33 +78,17 @@ def product_rejects(conformed: DataFrame) -> DataFrame:
     )
 
 
-def load_products_into(
-    spark: SparkSession, files: DataFrame, table: str, quarantine: str, mode: str
-) -> int:
-    """Write (or append) products and quarantine from product files; return the last id.
-
-    Parsing is JVM-only and cheap, so the accepted rows (numbered through a
-    checkpoint) and the rejected ones are each derived from the files.
-    """
-    conformed = conform_product_blocks(files)
-    start = 0
-    if mode == "append":
-        start = spark.read.parquet(table).agg(F.max("id")).first()[0] or 0
-    good = conformed.where(F.col("reject_reason").isNull())
-    numbered, count = number_products_with_count(good, start)
-    write_table(numbered, table, mode)
-    write_table(product_rejects(conformed), quarantine, mode)
-    return start + count
+def stage_product_blocks(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Type the blocks of all product files once and keep them as a table for every later step."""
+    write_table(conform_product_blocks(read_table(spark, data_dir, "product_texts")), f"{out}/product_blocks", "overwrite")
+    return spark.read.parquet(f"{out}/product_blocks")
 
 
 def load_products(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    load_products_into(
-        spark,
-        read_table(spark, data_dir, "product_texts"),
-        f"{out}/products",
-        f"{out}/products_rejected",
-        "overwrite",
-    )
+    """Write the numbered products to ``out/products`` and rejects to ``out/products_rejected``."""
+    conformed = stage_product_blocks(spark, data_dir, out)
+    write_table(number_products(conformed.where(F.col("reject_reason").isNull())), f"{out}/products", "overwrite")
+    write_table(product_rejects(conformed), f"{out}/products_rejected", "overwrite")
     return spark.read.parquet(f"{out}/products")
 
 
@@ -119,6 +104,17 @@ def products_rejected(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/products_rejected")
 
 
+def name_collisions(products: DataFrame) -> DataFrame:
+    """Names that two or more products have, with their number."""
+    return products.groupBy("name").agg(F.count("*").alias("row_count")).where("row_count > 1")
+
+
+def products_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that several products share: one change line hits all of them."""
+    blocks = conform_product_blocks(read_table(spark, data_dir, "product_texts"))
+    return name_collisions(blocks.where(F.col("reject_reason").isNull()))
+
+
 # --- change log --------------------------------------------------------------
 
 
@@ -164,7 +160,12 @@ def sequence_log(log: DataFrame) -> tuple[DataFrame, int]:
 def replay_into(
     spark: SparkSession, snapshot: DataFrame, log: DataFrame, out: str, name: str
 ) -> DataFrame:
-    """Replay ``log`` over ``snapshot`` into a new table ``out/name``; rejects beside it."""
+    """Replay ``log`` over ``snapshot`` into a new table ``out/name``; rejects beside it.
+
+    The log is parsed once and kept beside them too.
+    """
+    write_table(log, f"{out}/{name}_log", "overwrite")
+    log = spark.read.parquet(f"{out}/{name}_log")
     sequenced, last = sequence_log(log)
     write_table(replay(snapshot, sequenced, last).select(*SNAPSHOT_COLUMNS), f"{out}/{name}", "overwrite")
     write_table(rejected_lines(log), f"{out}/{name}_rejected_lines", "overwrite")
@@ -222,6 +223,15 @@ def change_counter(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return replayed(spark, data_dir, _out(spark, out_dir, "change_counter")).select("id", "update_counter")
 
 
+def products_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every product's past: the values that held after each change file, and until which file."""
+    out = _out(spark, out_dir, "products_change_history")
+    snapshot = load_products(spark, data_dir, out)
+    write_table(change_log_read(spark, data_dir), f"{out}/change_log", "overwrite")
+    write_table(change_history(snapshot, spark.read.parquet(f"{out}/change_log")), f"{out}/history", "overwrite")
+    return spark.read.parquet(f"{out}/history")
+
+
 # --- reports over the replayed snapshot -------------------------------------
 
 
