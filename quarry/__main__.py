@@ -16,7 +16,7 @@ import inspect
 
 from quarry.session import build_session
 
-PLAN_MODULES = ("books", "songs", "products", "cars")
+PLAN_MODULES = ("books", "sales", "songs", "products", "cars", "store")
 
 
 def resolve(job: str):

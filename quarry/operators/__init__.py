@@ -38,6 +38,7 @@ from quarry.operators.sinks import (
     export_json_records,
     json_array_lines,
     json_object_lines,
+    replace_rows,
     write_table,
 )
 
@@ -71,6 +72,7 @@ __all__ = [
     "numeric_summary",
     "pair_weighted_average",
     "rejected_lines",
+    "replace_rows",
     "replay",
     "running_offsets",
     "top_k",

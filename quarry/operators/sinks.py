@@ -13,6 +13,8 @@ are UTF-8 text with non-ASCII letters written literally and nulls kept:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +34,25 @@ def create_table(spark, name: str, columns: list[tuple[str, str, str | None]], p
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{path}'")
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Append ``df`` to a declared table, matching columns by name; missing ones take defaults."""
+def _insert(df: DataFrame, table: str, verb: str) -> None:
     spark = df.sparkSession
-    view = f"append_rows_{abs(hash((table, id(df))))}"
+    view = f"insert_rows_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns)
-    spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
-    spark.catalog.dropTempView(view)
+    try:
+        spark.sql(f"INSERT {verb} {table} ({cols}) SELECT {cols} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a declared table, matching columns by name; missing ones take defaults."""
+    _insert(df, table, "INTO")
+
+
+def replace_rows(df: DataFrame, table: str) -> None:
+    """Replace all rows of a declared table by ``df``; missing columns take defaults."""
+    _insert(df, table, "OVERWRITE")
 
 
 def write_table(df: DataFrame, path: str, mode: str) -> None:

@@ -269,19 +269,20 @@ def conform_specs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/car_specs")
 
 
+def spec_parts(specs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Details, dimensions and performance; details need a price and an engine size."""
+    priced = specs.where(F.col("Price_in_thousands").isNotNull() & F.col("Engine_size").isNotNull())
+    details = priced.select(*DETAIL_COLUMNS[:-1], F.col("Horsepower").cast("double").alias("Horsepower"))
+    return details, specs.select(*DIMENSION_COLUMNS), specs.select(*PERFORMANCE_COLUMNS)
+
+
 def split_specs(spark: SparkSession, specs: DataFrame, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the details, dimensions and performance tables from the numbered specs."""
-    details = specs.where(
-        F.col("Price_in_thousands").isNotNull() & F.col("Engine_size").isNotNull()
-    ).select(*DETAIL_COLUMNS[:-1], F.col("Horsepower").cast("double").alias("Horsepower"))
-    write_table(details, f"{out}/car_details", "overwrite")
-    write_table(specs.select(*DIMENSION_COLUMNS), f"{out}/car_dimensions", "overwrite")
-    write_table(specs.select(*PERFORMANCE_COLUMNS), f"{out}/car_performance", "overwrite")
-    return (
-        spark.read.parquet(f"{out}/car_details"),
-        spark.read.parquet(f"{out}/car_dimensions"),
-        spark.read.parquet(f"{out}/car_performance"),
-    )
+    stored = []
+    for name, part in zip(("car_details", "car_dimensions", "car_performance"), spec_parts(specs)):
+        write_table(part, f"{out}/{name}", "overwrite")
+        stored.append(spark.read.parquet(f"{out}/{name}"))
+    return tuple(stored)
 
 
 def normalised_specs(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
