@@ -13,11 +13,18 @@ Groups of near copies would give a pair for each two of them.  What is asked
 for are the groups, so each token's documents are first compared with a few
 leaders.  Only where a token's documents still lie in different groups
 afterwards are the remaining pairs compared.  No link between groups is lost.
+
+Most pairs that are not alike are told by a sketch of each set: 512 bits that
+say whether an even or an odd number of tokens falls to them.  Each bit in which
+two sketches differ is a token that only one of the sets has, so a pair with
+more of them than alike sets can have is left out before whole sets are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +36,9 @@ from quarry.llm.hashing import BitFilter, mix, shingles, slots_of
 from quarry.llm.storage import store
 
 LEADERS = 4
-FREQUENT = 24  # documents that make a token frequent, counted where a batch has two or more
+SKETCH_BITS = 9  # of a token's hash, to choose among 512 bits
+SLICE = 2048  # documents whose sets a task holds at once
+FREQUENT = 24  # documents that make a token frequent, counted where a slice has two or more
 
 
 def least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -37,26 +46,35 @@ def least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each bit, whether the number of tokens that fall to it is odd."""
+    fallen = np.bincount((tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+    return np.packbits((fallen & 1).astype(bool)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """For each document ``id, n, digest``; and ``token, seen`` for tokens repeated within a batch."""
+    """For each document ``id, n, digest, sketch``; and ``token, seen`` for tokens repeated within a slice."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text.as_py(), width) for text in batch.column(1)]
+        for part in (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE)):
+            sets = [shingles(text.as_py(), width) for text in part.column(1)]
             digests = np.array([np.sum(mix(s ^ np.uint64(width))) if len(s) else 0 for s in sets], dtype=np.uint64)
             none = pa.nulls(len(sets), pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(digests.view(np.int64)), none, none], names=names)
+            sketches = pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))
+            columns = [part.column(0), sizes, pa.array(digests.view(np.int64)), sketches, none, none]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
             _, once = np.unique(digests, return_index=True)  # copies count once
             tokens = np.sort(np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in once)]))
             starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])[: len(tokens)])
             seen = np.diff(np.append(starts, len(tokens)))
             starts, seen = starts[seen > 1], seen[seen > 1]
             none = pa.nulls(len(seen), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(tokens[starts].view(np.int64)), pa.array(seen)], names=names)
+            columns = [none, none, none, pa.nulls(len(seen), pa.list_(pa.int64())), pa.array(tokens[starts].view(np.int64)), pa.array(seen)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["id", "n", "digest", "token", "seen"]
-    return docs.mapInArrow(profile, ", ".join(f"{c} long" for c in names))
+    names = ["id", "n", "digest", "sketch", "token", "seen"]
+    return docs.mapInArrow(profile, "id long, n long, digest long, sketch array<long>, token long, seen long")
 
 
 def _prefixes(docs: DataFrame, frequent: BitFilter, width: int, percent: int) -> DataFrame:
@@ -64,21 +82,23 @@ def _prefixes(docs: DataFrame, frequent: BitFilter, width: int, percent: int) ->
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found, known = np.asarray(batch.column(0)), [], set()
-            for own, text in zip(ids, batch.column(1)):
-                tokens = shingles(text.as_py(), width)
-                n = len(tokens)
-                if not n or (same := (n, int(np.sum(mix(tokens))))) in known:
-                    continue  # a copy is found by its digest
-                known.add(same)
-                costly = frequent.maybe(tokens)
-                size = n - least_common(n, percent) + 1
-                needed = 2 if costly[:size].any() and size < n else 1
-                tokens = np.concatenate([tokens[~costly], tokens[costly]])[: size + needed - 1]
-                found.append((tokens, np.full(len(tokens), own), np.full(len(tokens), n), np.full(len(tokens), needed)))
-            if found:
-                token, *rest = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), *map(pa.array, rest)], names=names)
+            known = set()
+            for part in (batch.slice(at, SLICE) for at in range(0, len(batch), SLICE)):
+                found = []
+                for own, text in zip(np.asarray(part.column(0)), part.column(1)):
+                    tokens = shingles(text.as_py(), width)
+                    n = len(tokens)
+                    if not n or (same := (n, int(np.sum(mix(tokens))))) in known:
+                        continue  # a copy is found by its digest
+                    known.add(same)
+                    costly = frequent.maybe(tokens)
+                    size = n - least_common(n, percent) + 1
+                    needed = 2 if costly[:size].any() and size < n else 1
+                    tokens = np.concatenate([tokens[~costly], tokens[costly]])[: size + needed - 1]
+                    found.append((tokens, np.full(len(tokens), own), np.full(len(tokens), n), np.full(len(tokens), needed)))
+                if found:
+                    token, *rest = (np.concatenate(c) for c in zip(*found))
+                    yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), *map(pa.array, rest)], names=names)
 
     names = ["token", "id", "n", "needed"]
     return docs.mapInArrow(prefix, "token long, id long, n long, needed long")
@@ -124,6 +144,13 @@ def _near_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _may_be_alike(n: str, n_b: str, sketch: str, sketch_b: str, percent: int) -> Column:
+    """Whether sets of these sizes and sketches can be ``percent`` % alike; never false if they are."""
+    differing = [F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(sketch_b, i))) for i in range((1 << SKETCH_BITS) // 64)]
+    within = reduce(add, differing) * (100 + percent) <= (F.col(n) + F.col(n_b)) * (100 - percent)
+    return _near_size(n, n_b, percent) & within
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets are alike.  Only their documents are read again."""
     ids = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a")))
@@ -134,16 +161,15 @@ def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
             keep = np.flatnonzero(wanted.maybe(np.asarray(batch.column(2)).view(np.uint64)))
             for at in range(0, len(keep), 1024):
                 part = keep[at : at + 1024]
-                # half of each hash tells two tokens of a pair apart well enough
-                sets = [np.sort((shingles(batch.column(1)[i].as_py(), width) >> np.uint64(32)).astype(np.uint32)) for i in part]
-                columns = [batch.column(0).take(pa.array(part)), pa.array([s.tobytes() for s in sets], pa.binary())]
+                sets = [shingles(batch.column(1)[i].as_py(), width).tobytes() for i in part]
+                columns = [batch.column(0).take(pa.array(part)), pa.array(sets, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "tokens"])
 
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for one, other in zip(left, right):
-            a, b = (np.frombuffer(s.as_py(), np.uint32) for s in (one, other))
+            a, b = (np.frombuffer(s.as_py(), np.uint64) for s in (one, other))
             both = np.sort(np.concatenate([a, b]))
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             out.append(100 * common >= percent * (len(a) + len(b) - common))
@@ -170,14 +196,20 @@ def link_near_copies(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     profiles = store(_profiles(docs, width), "jaccard-profiles")
     own = profiles.where("n is not null").select("id", "n", "digest")
+    sketches = profiles.where("n > 0 and id is not null").select("id", "sketch")
     tokens = profiles.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
     frequent = slots_of(tokens.where(F.col("seen") >= FREQUENT).select("token"))
 
     named = docs.where("id is not null")
     met = store(_meetings(_prefixes(named, frequent, width, percent)), "jaccard-meetings")
     pairs = met.where("token is null").where(_near_size("n", "n_b", percent))
+    pairs = pairs.groupBy("a", "b", "n", "n_b").agg(F.count("*").alias("met"), F.min("needed").alias("needed"))
+    for side, sketch in (("a", "sketch"), ("b", "sketch_b")):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(sketch)), side)
+    pairs = pairs.where(_may_be_alike("n", "n_b", "sketch", "sketch_b", percent))
     pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = store(pairs.agg(F.count("*").alias("met"), F.min("needed").alias("needed")).where("met >= needed").select("a", "b"), "jaccard-pairs")
+    pairs = pairs.agg(F.sum("met").alias("met"), F.min("needed").alias("needed")).where("met >= needed")
+    pairs = store(pairs.select("a", "b"), "jaccard-pairs")
     linked = own.where("n > 0 and id is not null").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = own.join(store(linked.where("copies > 1"), "jaccard-copies"), ["digest", "n"])
     links = copies.select(F.col("id").alias("a"), F.col("first").alias("b")).unionByName(_alike(pairs, named, width, percent))
@@ -190,8 +222,11 @@ def link_near_copies(
     main = shared.groupBy("token", "component").agg(F.count("*").alias("docs")).groupBy("token")
     main = main.agg(F.max_by("component", "docs").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     open_tokens = shared.join(store(main.select("token", "main"), "jaccard-open"), "token")
-    outside = open_tokens.where("component != main").select("token", F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("other"))
-    rest = open_tokens.join(outside, "token").where("component != other").where(_near_size("n", "n_b", percent))
+    open_tokens = store(open_tokens.join(sketches.withColumnRenamed("id", "a"), "a"), "jaccard-open-tokens")
+    outside = {"a": "b", "n": "n_b", "component": "other", "sketch": "sketch_b"}
+    outside = open_tokens.where("component != main").select("token", *[F.col(c).alias(name) for c, name in outside.items()])
+    rest = open_tokens.join(outside, "token").where("component != other")
+    rest = rest.where(_may_be_alike("n", "n_b", "sketch", "sketch_b", percent))
     rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard-rest")
     if not rest.isEmpty():
         bridges = _alike(rest, named, width, percent)
