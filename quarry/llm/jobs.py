@@ -97,7 +97,7 @@ def label_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     model = train_language_model(docs.where(~F.col("held_out")))
     found = docs.select("doc_id", "held_out", identify_language(model, F.col("text")).alias("found"))
-    return found.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.ambiguous")
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.ambiguous", "found.foreign")
 
 
 def fingerprint_half_edits(spark: SparkSession, data_dir: str) -> DataFrame:

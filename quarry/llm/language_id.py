@@ -177,30 +177,32 @@ def train_language_model(
 
 
 def identify_language(model: LanguageModel, text: Column, ambiguous_below: float = 0.6) -> Column:
-    """``struct<lang_pred, score, ambiguous>`` for a text column.
+    """``struct<lang_pred, score, ambiguous, foreign>`` for a text column.
 
     A null text, one without a letter, and any text when nothing was learned
-    give ``und`` with score 0.  A text in no learned language gives ``und`` with
-    its score.  The score compares the nearest codewords: 0.5
+    give ``und`` with score 0.  Any other gets the nearest learned language;
+    ``foreign`` says that it is in none of them.  The score compares the nearest codewords: 0.5
     says that two are as near; below ``ambiguous_below`` the row is flagged.
     """
 
-    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean, foreign boolean")
     def predict(texts: pa.Array, letters: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, foreign = [], [], []
         for at in range(0, len(texts), 256):
             has_letter = letters.slice(at, 256).to_pylist()
             if not model.names:
                 names += [UNKNOWN] * len(has_letter)
                 scores.append(np.zeros(len(has_letter)))
+                foreign += [False] * len(has_letter)
                 continue
             counts = np.stack([trigram_counts(t.as_py() or b"") for t in texts.slice(at, 256)])
             best, distance, score, length = model.nearest(counts)
-            told = has_letter & (distance <= model.furthest[length]) & (score >= model.least_score[length])
-            names += [model.names[k] if is_told else UNKNOWN for k, is_told in zip(best, told)]
+            names += [model.names[k] if letter else UNKNOWN for k, letter in zip(best, has_letter)]
+            near = (distance <= model.furthest[length]) & (score >= model.least_score[length])
+            foreign += (has_letter & ~near).tolist()
             scores.append(np.where(has_letter, score, 0.0))
         scores = np.concatenate([*scores, np.empty(0)])
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(scores < ambiguous_below)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(scores < ambiguous_below), pa.array(foreign, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous", "foreign"])
 
     return predict(text.cast("binary"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))

@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Encoded words and pairs of pieces that a task remembers before it starts anew.
-CACHED_WORDS = 1 << 19
+# Encoded words, and pairs of pieces, that a task remembers before it starts anew:
+# some 150 and 250 bytes each.
+CACHED_WORDS = 1 << 17
 
 
 class PieceVocabulary:

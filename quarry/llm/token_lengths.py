@@ -8,15 +8,13 @@ document at the limit, and which share of the documents fits.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text into pieces.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from quarry.llm.byte_bpe import ByteBpe, read_ranks
 
 # Lengths per block of the two-level sums: no window sees more rows than this,
 # or than the longest document has blocks.
@@ -34,12 +32,9 @@ def token_lengths(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text
     ranks_file = docs.sparkSession.sparkContext.broadcast(ranks_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.value.splitlines())}
-        encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = ByteBpe(read_ranks(ranks_file.value))
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(t.as_py() or "")) for t in batch.column(1)]
+            lengths = [len(bpe.encode(t.as_py() or "")) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64())], names=["id", "n_tokens"])
 
     id_type = docs.schema[id_col].dataType.simpleString()

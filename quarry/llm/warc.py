@@ -219,9 +219,11 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string()]
     names = ["page_id", "record_type", "refers_to", "url", "payload", "payload_bytes", "payload_digest"]
     arrow = pa.schema(list(zip(names, types)))
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/archives").select("content")
-    return archives.mapInArrow(
-        read,
+    schema = (
         "page_id long, record_type string, refers_to long, url string, payload binary, "
-        "payload_bytes long, payload_digest string",
+        "payload_bytes long, payload_digest string"
     )
+    if spark.read.parquet(f"{folder}/manifest").isEmpty():
+        return spark.createDataFrame([], schema)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(f"{folder}/archives").select("content")
+    return archives.mapInArrow(read, schema)

@@ -72,6 +72,8 @@ def test_archives_give_back_every_page(spark, docs, out_dir):
     first: dict[str, int] = {}
     for i, t in enumerate(_texts()):
         first.setdefault(t or "", i)
+    write_warc(pages.limit(0), f"file://{out_dir}-none")
+    assert read_warc(spark, f"file://{out_dir}-none").count() == 0
     for r in read_warc(spark, f"file://{out_dir}").collect():
         data = (_texts()[r.page_id] or "").encode()
         original = first[data.decode()]
@@ -145,8 +147,7 @@ def test_language_is_told_for_unseen_texts(spark):
     found = texts.select("lang", "text", identify_language(train_language_model(texts.limit(60)), F.col("text")).alias("f"))
     for r in found.collect():
         assert 0 <= r.f.score <= 1
-        if r.text in (None, "12 !"):
-            assert r.f.lang_pred == "und"
+        assert (r.f.lang_pred == "und") == (r.text in (None, "12 !"))
     known = texts.select("lang", identify_language(train_language_model(texts), F.col("text")).lang_pred.alias("p"))
     assert known.where("lang = p").count() == 90
     nothing = texts.select(identify_language(train_language_model(texts.limit(0)), F.col("text")).lang_pred.alias("p"))
@@ -268,8 +269,10 @@ def test_secrets_are_found_after_words_of_any_case(spark):
 def test_one_near_copy_stays_of_repeated_and_missing_ids(spark):
     one, two, three, four = (" ".join(f"{c}{i}" for i in range(20)) for c in "abcd")
     rows = [(1, one), (1, one), (5, one), (2, two), (2, three), (None, four), (None, four), (None, two), (None, "alone here"), (7, "")]
-    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()]
+    rows = [(*r, "kept", 3) for r in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row_key string, row_no long").repartition(3)
+    assert {tuple(r)[2:] for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()} == {("kept", 3)}
+    kept = [tuple(r)[:2] for r in corpus_pipeline.keep_one_of_near_copies(spark, table, "").collect()]
     assert sorted(t for _, t in kept) == sorted([one, two, three, four, "alone here", ""])
     assert (1, one) in kept and (2, three) in kept
 
