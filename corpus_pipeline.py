@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(docs)
     if not model.names:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(identify_language(model, F.col("text")).lang_pred != UNKNOWN)
+    found = identify_language(model, F.col("text"))
+    return docs.where((found.lang_pred != UNKNOWN) & ~found.foreign)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -59,10 +60,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Rows that share an id, or have none, are documents of their own: of those
     that are near copies one stays, and the others all stay.
     """
-    keyed = with_row_keys(docs)
+    # whole rows travel in one column, so that no name can clash
+    keyed = with_row_keys(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document")))
     groups = link_near_copies(keyed, id_col="row_key")
     surplus = store(groups.where("component_id != row_key").select("row_key"), "surplus-copies")
-    return keyed.join(surplus, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(surplus, "row_key", "left_anti").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
