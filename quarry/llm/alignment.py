@@ -4,7 +4,8 @@ Each text is encoded whole by both.  Where a token that starts with a blank
 begins in both encodings, their bytes up to there are the same; these anchors
 cut a text into windows, mostly single words.  A window is known by the ids in
 it, so its alignment is worked out once and looked up from then on.  Before
-that, the tokens of both are checked to spell the text byte by byte.
+that, SentencePiece's tokens are checked to spell the text byte by byte;
+byte-level BPE with a token for each byte always does.
 
 Two tokens are linked where they share bytes.  How often each pair of ids is
 linked is counted over all texts; the pairs that occur most often, up to a
@@ -26,7 +27,7 @@ from quarry.llm.storage import store
 
 SLICE = 1 << 18  # longer texts are encoded in slices of about so many characters
 WORD_START = re.compile(r"(?<=\S) (?=\S)")  # where a slice may end: no token reaches over it
-CACHED_WINDOWS = 1 << 16
+CACHED_WINDOWS = 1 << 18  # about 400 bytes each
 OF_B = np.uint32(1 << 31)
 KNOWN_PAIRS = 1 << 20  # pairs of ids looked up in memory: 17 bytes each
 
@@ -114,10 +115,10 @@ class WindowAligner:
             at = to
 
     def align(self, texts: list[tuple[bytes, list[int], list[int]]]) -> list[list[tuple[bytes, int, bytes]] | None]:
-        """The aligned windows of each text; None if the tokens of one side don't spell it."""
+        """The aligned windows of each text; None if B's tokens don't spell it, as A's do."""
         cut = [
             self.windows(np.array(a, np.uint32), np.array(b, np.uint32))
-            if a and b and self.a.spell(a) == text == self.b.spell(b) else None
+            if a and b and self.b.spell(b) == text else None
             for text, a, b in texts
         ]
         if len(self.known) > CACHED_WINDOWS:
@@ -155,6 +156,8 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str =
         import sentencepiece
 
         ranks = read_ranks(files.value[0])
+        if not ranks.keys() >= {bytes([b]) for b in range(256)}:
+            raise ValueError("this vocabulary has no token for some bytes")
         bpe = ByteBpe(ranks)
         model = sentencepiece.SentencePieceProcessor(model_proto=files.value[1])
         aligner = WindowAligner(
@@ -216,8 +219,8 @@ def score_links(aligned: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, n, best = table.value
-        for batch in batches:
-            lists = batch.column(1)
+        for part in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+            lists = part.column(1)
             own, ends = np.asarray(lists.flatten()), np.cumsum([0, *lists.value_lengths().to_pylist()])
             place = np.searchsorted(links[:-1], own)
             known = links[place] == own
@@ -225,7 +228,7 @@ def score_links(aligned: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame
             sums = [np.diff(np.concatenate([[0], np.cumsum(c[place], dtype=np.int64)])[ends]) for c in (best, n)]
             rest_ends = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
             rest = pa.ListArray.from_arrays(pa.array(rest_ends), pa.array(own[~known]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(ends)), *map(pa.array, sums), rest], names=names)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends)), *map(pa.array, sums), rest], names=names)
 
     names = ["row", "n_links", "n_best", "count_sum", "rest"]
     others = [c for c in aligned.columns if c != "links"]

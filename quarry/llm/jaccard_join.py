@@ -18,6 +18,7 @@ Most pairs that are not alike are told by a sketch of each set: 512 bits that
 say whether an even or an odd number of tokens falls to them.  Each bit in which
 two sketches differ is a token that only one of the sets has, so a pair with
 more of them than alike sets can have is left out before whole sets are read.
+Large sets have a second, wider sketch.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ from quarry.llm.storage import store
 
 LEADERS = 4
 SKETCH_BITS = 9  # of a token's hash, to choose among 512 bits
+WIDE_BITS = 12  # the same for a second sketch of large sets
+LARGE_SET = 1024  # tokens
 SLICE = 2048  # documents whose sets a task holds at once
 FREQUENT = 24  # documents that make a token frequent, counted where a slice has two or more
 
@@ -46,14 +49,14 @@ def least_common(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-size * percent // 100)
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """For each bit, whether the number of tokens that fall to it is odd."""
-    fallen = np.bincount((tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+def _sketch(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """For each of 2^bits bits, whether the number of tokens that fall to it is odd."""
+    fallen = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     return np.packbits((fallen & 1).astype(bool)).view(np.int64)
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """For each document ``id, n, digest, sketch``; and ``token, seen`` for tokens repeated within a slice."""
+    """For each document ``id, n, digest, sketch, wide``; and ``token, seen`` for tokens repeated within a slice."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, SLICE) for batch in batches for at in range(0, len(batch), SLICE)):
@@ -61,8 +64,9 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
             digests = np.array([np.sum(mix(s ^ np.uint64(width))) if len(s) else 0 for s in sets], dtype=np.uint64)
             none = pa.nulls(len(sets), pa.int64())
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            sketches = pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))
-            columns = [part.column(0), sizes, pa.array(digests.view(np.int64)), sketches, none, none]
+            sketches = pa.array([_sketch(s, SKETCH_BITS) for s in sets], longs)
+            wide = pa.array([_sketch(s, WIDE_BITS) if len(s) > LARGE_SET else None for s in sets], longs)
+            columns = [part.column(0), sizes, pa.array(digests.view(np.int64)), sketches, wide, none, none]
             yield pa.RecordBatch.from_arrays(columns, names=names)
             _, once = np.unique(digests, return_index=True)  # copies count once
             tokens = np.sort(np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in once)]))
@@ -70,11 +74,13 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
             seen = np.diff(np.append(starts, len(tokens)))
             starts, seen = starts[seen > 1], seen[seen > 1]
             none = pa.nulls(len(seen), pa.int64())
-            columns = [none, none, none, pa.nulls(len(seen), pa.list_(pa.int64())), pa.array(tokens[starts].view(np.int64)), pa.array(seen)]
+            columns = [none, none, none, *[pa.nulls(len(seen), longs)] * 2, pa.array(tokens[starts].view(np.int64)), pa.array(seen)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["id", "n", "digest", "sketch", "token", "seen"]
-    return docs.mapInArrow(profile, "id long, n long, digest long, sketch array<long>, token long, seen long")
+    longs = pa.list_(pa.int64())
+    names = ["id", "n", "digest", "sketch", "wide", "token", "seen"]
+    schema = "id long, n long, digest long, sketch array<long>, wide array<long>, token long, seen long"
+    return docs.mapInArrow(profile, schema)
 
 
 def _prefixes(docs: DataFrame, frequent: BitFilter, width: int, percent: int) -> DataFrame:
@@ -144,15 +150,22 @@ def _near_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _may_be_alike(n: str, n_b: str, sketch: str, sketch_b: str, percent: int) -> Column:
-    """Whether sets of these sizes and sketches can be ``percent`` % alike; never false if they are."""
-    differing = [F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(sketch_b, i))) for i in range((1 << SKETCH_BITS) // 64)]
-    within = reduce(add, differing) * (100 + percent) <= (F.col(n) + F.col(n_b)) * (100 - percent)
-    return _near_size(n, n_b, percent) & within
+def _may_be_alike(both: Column, sketch: str, sketch_b: str, percent: int, bits: int = SKETCH_BITS) -> Column:
+    """Whether sets of these sketches, with ``both`` tokens in all, can be ``percent`` % alike; never false if they are."""
+    differing = [F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(sketch_b, i))) for i in range((1 << bits) // 64)]
+    return reduce(add, differing) * (100 + percent) <= both * (100 - percent)
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are alike.  Only their documents are read again."""
+def _alike(pairs: DataFrame, docs: DataFrame, large: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole sets are alike.  Only their documents are read again.
+
+    ``large`` has ``id, n, wide`` of the documents with large sets.
+    """
+    for side in ("a", "b"):
+        renamed = large.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("wide").alias(f"wide_{side}"))
+        pairs = pairs.join(renamed, side, "left")
+    may_be = _may_be_alike(F.col("n_a") + F.col("n_b"), "wide_a", "wide_b", percent, WIDE_BITS)
+    pairs = store(pairs.where(F.coalesce(may_be, F.lit(True))).select("a", "b").distinct(), "jaccard-compared")
     ids = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a")))
     wanted = slots_of(ids.select(F.xxhash64("a").alias("h")))
 
@@ -197,22 +210,24 @@ def link_near_copies(
     profiles = store(_profiles(docs, width), "jaccard-profiles")
     own = profiles.where("n is not null").select("id", "n", "digest")
     sketches = profiles.where("n > 0 and id is not null").select("id", "sketch")
+    large = profiles.where("n > 0 and id is not null").groupBy("id")
+    large = large.agg(F.count("*").alias("rows"), F.max("n").alias("n"), F.max("wide").alias("wide"))
+    large = large.where("rows = 1 and wide is not null")  # rows that share an id have no one sketch
     tokens = profiles.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
     frequent = slots_of(tokens.where(F.col("seen") >= FREQUENT).select("token"))
 
     named = docs.where("id is not null")
     met = store(_meetings(_prefixes(named, frequent, width, percent)), "jaccard-meetings")
     pairs = met.where("token is null").where(_near_size("n", "n_b", percent))
-    pairs = pairs.groupBy("a", "b", "n", "n_b").agg(F.count("*").alias("met"), F.min("needed").alias("needed"))
+    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    both = F.max(F.col("n") + F.col("n_b")).alias("both")
+    pairs = pairs.agg(F.count("*").alias("met"), F.min("needed").alias("needed"), both).where("met >= needed")
     for side, sketch in (("a", "sketch"), ("b", "sketch_b")):
         pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("sketch").alias(sketch)), side)
-    pairs = pairs.where(_may_be_alike("n", "n_b", "sketch", "sketch_b", percent))
-    pairs = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = pairs.agg(F.sum("met").alias("met"), F.min("needed").alias("needed")).where("met >= needed")
-    pairs = store(pairs.select("a", "b"), "jaccard-pairs")
+    pairs = store(pairs.where(_may_be_alike(F.col("both"), "sketch", "sketch_b", percent)).select("a", "b"), "jaccard-pairs")
     linked = own.where("n > 0 and id is not null").groupBy("digest", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copies = own.join(store(linked.where("copies > 1"), "jaccard-copies"), ["digest", "n"])
-    links = copies.select(F.col("id").alias("a"), F.col("first").alias("b")).unionByName(_alike(pairs, named, width, percent))
+    links = copies.select(F.col("id").alias("a"), F.col("first").alias("b")).unionByName(_alike(pairs, named, large, width, percent))
     groups = store(components(links), "jaccard-groups")
 
     # tokens whose documents are not all in one group yet: compare those outside its first group with the rest
@@ -226,10 +241,11 @@ def link_near_copies(
     outside = {"a": "b", "n": "n_b", "component": "other", "sketch": "sketch_b"}
     outside = open_tokens.where("component != main").select("token", *[F.col(c).alias(name) for c, name in outside.items()])
     rest = open_tokens.join(outside, "token").where("component != other")
-    rest = rest.where(_may_be_alike("n", "n_b", "sketch", "sketch_b", percent))
+    both = F.col("n") + F.col("n_b")
+    rest = rest.where(_near_size("n", "n_b", percent) & _may_be_alike(both, "sketch", "sketch_b", percent))
     rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard-rest")
     if not rest.isEmpty():
-        bridges = _alike(rest, named, width, percent)
+        bridges = _alike(rest, named, large, width, percent)
         for side in ("a", "b"):
             ends = groups.select(F.col("node").alias(side), F.col("component").alias("group"))
             bridges = bridges.join(ends, side, "left").withColumn(side, F.coalesce("group", side)).drop("group")
