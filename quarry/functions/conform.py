@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+MONTH_DAY_YEAR = r"^[1-9][0-9]?/[1-9][0-9]?/[0-9]{4}\z"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -30,8 +31,8 @@ def strip_blanks(c: Column) -> Column:
 
 
 def blank_to_null(c: Column) -> Column:
-    """An empty string becomes null; any other value is kept."""
-    return F.nullif(c, F.lit(""))
+    """A text that is empty or only white space becomes null; any other is kept."""
+    return F.when(c.rlike(r"\S"), c)
 
 
 def is_integer_text(c: Column) -> Column:
@@ -64,7 +65,7 @@ def flag_exact(c: Column) -> Column:
 
 def parse_month_day_year(c: Column) -> Column:
     """Unpadded month/day/year text (``2/2/2012``) to a date; null if no such day."""
-    return F.try_to_date(c, "M/d/yyyy")
+    return F.when(c.rlike(MONTH_DAY_YEAR), F.try_to_date(c, "M/d/yyyy"))
 
 
 @dataclass(frozen=True)

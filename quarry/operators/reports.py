@@ -13,8 +13,6 @@ gets the plan it wants:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,11 +70,7 @@ def filter_at_max(df: DataFrame, column: str) -> DataFrame:
     The maximum is an uncorrelated scalar subquery: one aggregate pass whose
     result is a single value, then a filter.
     """
-    view = f"filter_at_max_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.sql(
-        f"SELECT * FROM {view} WHERE `{column}` = (SELECT max(`{column}`) FROM {view})"
-    )
+    return df.where(F.col(column) == df.agg(F.max(column)).scalar())
 
 
 def join_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -21,7 +21,7 @@ from quarry.operators.normalize import dimension_ids, lookup_ids
 from quarry.operators.reports import filter_at_max, join_dimension_average, top_k
 from quarry.operators.sinks import export_json_records, write_table
 from quarry.sources.csv_lines import positional_fields
-from quarry.sources.json_array import explode_json_array
+from quarry.sources.json_array import explode_json_array, unread_json_files
 from quarry.sources.tables import read_table
 from quarry.workspace import new_run_dir
 
@@ -89,13 +89,15 @@ WITH raw AS (
          NULLIF(f[6], '') AS Width, NULLIF(f[7], '') AS Length, NULLIF(f[8], '') AS Curb_weight,
          NULLIF(f[9], '') AS Fuel_capacity, NULLIF(f[10], '') AS Fuel_efficiency,
          NULLIF(f[11], '') AS Latest_Launch, NULLIF(f[12], '') AS Power_perf_factor
-  FROM (SELECT file_name, line_no, string_split(line, ',') AS f FROM car_spec_lines WHERE line_no > 1)
+  FROM (SELECT file_name, line_no, list_transform(string_split(line, ','), lambda v: CASE WHEN trim(v, E' \\t\\r\\n') = '' THEN '' ELSE v END) AS f
+        FROM car_spec_lines WHERE line_no > 1)
 ), ok AS (
   SELECT * FROM raw WHERE n = 12
     AND (Horsepower IS NULL OR regexp_full_match(Horsepower, '"""
     + _INT
     + """'))
-    AND (Latest_Launch IS NULL OR try_strptime(Latest_Launch, '%m/%d/%Y') IS NOT NULL)
+    AND (Latest_Launch IS NULL OR (regexp_full_match(Latest_Launch, '[1-9][0-9]?/[1-9][0-9]?/[0-9]{4}')
+         AND try_strptime(Latest_Launch, '%m/%d/%Y') IS NOT NULL))
 """
     + "".join(
         f"    AND ({c} IS NULL OR regexp_full_match({c}, '{_DEC}'))\n" for c in _SPEC_DECIMALS
@@ -178,8 +180,13 @@ def listing_rejects(listings: DataFrame) -> DataFrame:
 
 
 def car_listings_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing objects with sales or resale text that does not read as a number."""
-    return listing_rejects(car_listings_read(spark, data_dir))
+    """Listing objects with sales or resale text that is no number, and files that are no JSON array.
+
+    Such a file has one row, without ``rec_idx``.
+    """
+    unread = unread_json_files(read_table(spark, data_dir, "car_listing_files"), LISTING_KEYS)
+    whole = unread.select("file_name", F.lit(None).cast("bigint").alias("rec_idx"), F.lit("file is not a JSON array").alias("reason"))
+    return listing_rejects(car_listings_read(spark, data_dir)).unionByName(whole)
 
 
 def normalise_listings(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:

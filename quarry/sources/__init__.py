@@ -12,7 +12,7 @@ from quarry.sources.csv_lines import (
     positional_fields,
     read_named_csv,
 )
-from quarry.sources.json_array import explode_json_array
+from quarry.sources.json_array import explode_json_array, unread_json_files
 from quarry.sources.kv_blocks import block_field, block_lines, explode_blocks, explode_lines
 from quarry.sources.msgpack_files import decode_msgpack_files, unpack
 from quarry.sources.pickle_files import decode_pickle_files
@@ -26,6 +26,7 @@ __all__ = [
     "decode_pickle_files",
     "explode_blocks",
     "explode_json_array",
+    "unread_json_files",
     "explode_lines",
     "header_columns",
     "positional_fields",

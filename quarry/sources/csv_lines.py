@@ -4,7 +4,8 @@ Line 1 of each file is its header.  Two readings are supported:
 
 * by header name (``read_named_csv``): fields may be quoted, with doubled
   quotes inside; a named column missing from the header reads as ``''``; a
-  line whose field count differs from its header's is set aside;
+  line whose field count differs from its header's, or whose file has no
+  header, is set aside;
 * by position (``positional_fields``): no quoting, fields split at commas.
 
 Headers are joined back to their data lines by file name.  The header side
@@ -51,14 +52,15 @@ def read_named_csv(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
     """Data lines as rows of ``file_name, line_no`` and the named columns.
 
     Returns ``(rows, malformed)``; ``malformed`` holds the lines whose field
-    count differs from their header's, with a reason.
+    count differs from their header's, or whose file has no line 1, with a reason.
     """
     headers = header_columns(lines)
     data = lines.where(F.col("line_no") > 1).withColumn(
         "fields", csv_fields(F.col("line"))
     )
-    joined = data.join(headers, "file_name", "inner")
-    fits = F.size("fields") == F.size("header")
+    joined = data.join(headers, "file_name", "left")
+    headless = F.col("header").isNull()
+    fits = ~headless & (F.size("fields") == F.size("header"))
     picked = [
         F.when(
             F.array_position("header", name) > 0,
@@ -73,8 +75,8 @@ def read_named_csv(lines: DataFrame, columns: list[str]) -> tuple[DataFrame, Dat
         "file_name",
         "line_no",
         "line",
-        F.format_string(
-            "line has %d fields, header has %d", F.size("fields"), F.size("header")
-        ).alias("reason"),
+        F.when(headless, F.lit("file has no header"))
+        .otherwise(F.format_string("line has %d fields, header has %d", F.size("fields"), F.size("header")))
+        .alias("reason"),
     )
     return rows, malformed

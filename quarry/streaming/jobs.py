@@ -89,13 +89,15 @@ GENRE_TOTALS_SCHEMA = StructType(
 )
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def landing_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``, oldest first.
+
+    Without ``files_per_batch`` a batch takes all files that have arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:

@@ -187,6 +187,27 @@ def test_products_change_replay(spark, data_root, folder, out_dir):
     assert_rows_close(two_runs, want)
 
 
+METHOD_JOBS = {
+    "available": products.change_available,
+    "price_percent": products.change_price_percent,
+    "price_abs": products.change_price_abs,
+    "quantity_add": products.change_quantity_add,
+    "quantity_sub": products.change_quantity_sub,
+    "remove": products.change_remove,
+}
+
+
+@pytest.mark.parametrize("method", METHOD_JOBS)
+def test_replay_of_one_method(spark, data_root, method, out_dir):
+    data_dir = f"{data_root}/odd"
+    base, _ = model_products(data_dir)
+    snapshot = [(r[0], r[1], r[2], float(r[3]), r[4], r[5], r[6], r[7], r[8]) for r in base]
+    log = [(i + 1, *line) for i, line in enumerate(model_change_log(data_dir)) if method in line]
+    assert log
+    got = {r.id: tuple(r) for r in METHOD_JOBS[method](spark, data_dir, out_dir).collect()}
+    assert_rows_close(got, model_replay(snapshot, log))
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_change_lines_malformed(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"

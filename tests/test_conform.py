@@ -43,17 +43,17 @@ def test_flags(spark):
 
 
 def test_month_day_year(spark):
-    values = ["2/2/2012", "12/18/2020", "2/30/2015", "13/1/2015", "2012-02-02", None]
+    values = ["2/2/2012", "12/18/2020", "2/30/2015", "13/1/2015", "2012-02-02", None, "02/2/2012", "2/02/2012"]
     got = [r[0] for r in _one_col(spark, values).select(parse_month_day_year(F.col("s"))).collect()]
-    assert got == [datetime.date(2012, 2, 2), datetime.date(2020, 12, 18), None, None, None, None]
+    assert got == [datetime.date(2012, 2, 2), datetime.date(2020, 12, 18)] + [None] * 6
 
 
 def test_blank_and_strip(spark):
-    rows = _one_col(spark, ["", " a\t", "\r\nb ", None]).select(
+    rows = _one_col(spark, ["", " a\t", "\r\nb ", None, " \t"]).select(
         blank_to_null(F.col("s")), strip_blanks(F.col("s"))
     ).collect()
-    assert [r[0] for r in rows] == [None, " a\t", "\r\nb ", None]
-    assert [r[1] for r in rows] == ["", "a", "b", None]
+    assert [r[0] for r in rows] == [None, " a\t", "\r\nb ", None, None]
+    assert [r[1] for r in rows] == ["", "a", "b", None, ""]
 
 
 def test_conform_defaults_and_reasons(spark):
