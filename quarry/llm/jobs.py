@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.llm import personal_data
 from quarry.llm.alignment import align_tokens, score_links
 from quarry.llm.chat_format import format_chats, formatted_text, learned_text, read_messages, text_part
-from quarry.llm.decontaminate import benchmark_overlaps
+from quarry.llm.decontaminate import benchmark_passages
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
 from quarry.llm.licenses import scan_licenses
@@ -107,9 +107,7 @@ def fingerprint_half_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds a passage of a benchmark item, with the place and the equal words."""
-    docs = read_table(spark, data_dir, "documents")
-    overlaps = benchmark_overlaps(read_table(spark, data_dir, "benchmark"), F.col("text"))
-    return docs.select("doc_id", F.explode(overlaps).alias("leak")).select("doc_id", "leak.*")
+    return benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
 def find_license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import jobs, personal_data
-from quarry.llm.decontaminate import SeedIndex, benchmark_overlaps
+from quarry.llm.decontaminate import benchmark_passages, best_stretch
 from quarry.llm.hashing import word_hashes
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
@@ -194,11 +194,12 @@ def test_changed_benchmark_passages_are_found(spark):
     item = words[:30]
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
     texts = [" ".join(words[50:90] + changed + words[100:]), " ".join(words[40:]), None, "", " ".join(item[:6])]
+    texts += ["part of the text here", "Of  the", "one of two three four five six seven"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "of the")], "item_id long, text string")
-    found = table.select("doc_id", F.explode(benchmark_overlaps(benchmark, F.col("text"))).alias("o")).collect()
-    assert [(r.doc_id, r.o.item_id) for r in found] == [(0, 7)]
-    assert table.where(F.size(benchmark_overlaps(benchmark.limit(0), F.col("text"))) > 0).count() == 0
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "of the"), (None, "two three four five six")], "item_id long, text string")
+    found = benchmark_passages(table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 7), (6, 9), (7, None)]
+    assert benchmark_passages(table, benchmark.limit(0)).count() == benchmark_passages(table.limit(0), benchmark).count() == 0
 
 
 def test_best_stretch_has_the_most_equal_words():
@@ -209,8 +210,7 @@ def test_best_stretch_has_the_most_equal_words():
         equal = [a == b for a, b in zip(ours, theirs)]
         ranges = [(s, e) for s in range(len(equal)) for e in range(s + 1, len(equal) + 1)]
         most = max((sum(equal[s:e]) for s, e in ranges if 5 * sum(equal[s:e]) > 4 * (e - s)), default=0)
-        index = SeedIndex.build([(1, " ".join(theirs).encode())], min_words=5)
-        word, size, found = index.overlap(word_hashes(" ".join(ours).encode()), 0, 0)
+        word, size, found = best_stretch(*(word_hashes(" ".join(w).encode()) for w in (ours, theirs)))
         assert found == most == sum(equal[word : word + size])
         assert 5 * found > 4 * size or not most
 
@@ -218,10 +218,9 @@ def test_best_stretch_has_the_most_equal_words():
 def test_short_passages_with_two_changed_words_are_found(spark):
     item = [f"word{i}" for i in range(16)]
     text = " ".join(["before", *item[:7], "new", "words", *item[9:], "after"])
-    table = spark.createDataFrame([(text,)], "text string")
+    table = spark.createDataFrame([(3, text)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
-    found = table.select(F.explode(benchmark_overlaps(benchmark, F.col("text"))).alias("o")).select("o.*").collect()
-    assert [tuple(r) for r in found] == [(7, 1, 16, 14)]
+    assert [tuple(r) for r in benchmark_passages(table, benchmark).collect()] == [(3, 7, 1, 16, 14)]
 
 
 def test_licence_names_and_notices(spark):
@@ -256,6 +255,13 @@ def test_personal_data_is_found_and_redacted(spark):
             assert r.out == r.text
 
 
+def test_places_of_thousands_of_matches(spark):
+    # made-up addresses
+    text = "".join(f"é{'x' * (i % 7)} u{i}@example.org" for i in range(3000))
+    spans = spark.createDataFrame([(text,)], "text string").select(personal_data.proposed_spans(F.col("text")).alias("s")).first().s
+    assert [(s.start, s.end) for s in spans] == [m.span() for m in re.finditer(r"u\d+@example\.org", text)]
+
+
 def test_secrets_are_found_after_words_of_any_case(spark):
     # these secrets are made up for the test
     secret = "0a1b2c3d4e5f60718293"
