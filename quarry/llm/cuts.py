@@ -10,6 +10,7 @@ needs one exchange, and each range knows how many rows lie below it.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PROBES = 48
+MOST_PROBES = 1 << 14  # in one round; with more cuts to find, each gets fewer
 # A row counts as this many bytes more when ranges are balanced for tasks.
 ROW_COST = 256
 _HALF = 1 << 63
@@ -102,8 +104,10 @@ def find_cuts(keys: DataFrame, goals: list[Goal]) -> tuple[list[Cut], Cut]:
     found: dict[Goal, Cut] = {}
     while around:
         probes = {start.key, end.key}
-        for low, high in around.values():
-            probes |= {low.key + (high.key - low.key) * i // (PROBES + 1) for i in range(PROBES + 2)}
+        brackets = {(low.key, high.key) for low, high in around.values()}
+        steps = max(1, min(PROBES, MOST_PROBES // len(brackets))) + 1
+        for low, high in brackets:
+            probes |= {low + (high - low) * i // steps for i in range(steps + 1)}
         ordered = [Cut(k) for k in sorted(probes)]
         gaps = _sums_between(keys, ordered)
         size = rows = 0
@@ -112,9 +116,10 @@ def find_cuts(keys: DataFrame, goals: list[Goal]) -> tuple[list[Cut], Cut]:
             more = gaps.get(i, (0, 0))
             size, rows = size + more[0], rows + more[1]
             known.append(Cut(cut.key, size, rows))
+        weights = {t: [c.bytes + ROW_COST * c.rows * t for c in known[:-1]] for t in (False, True)}
         for goal in list(around):
             wanted = goal.at * end.weight(goal)
-            i = max(i for i, c in enumerate(known[:-1]) if c.weight(goal) <= wanted)
+            i = bisect_right(weights[goal.for_task], wanted) - 1
             low, high = known[i], known[i + 1]
             near = min(low, high, key=lambda c: abs(c.weight(goal) - wanted))
             _, _, least, greatest = gaps.get(i + 1, (0, 0, 0, 0))
