@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import personal_data
-from quarry.llm.decontaminate import benchmark_overlaps
+from quarry.llm.decontaminate import benchmark_passages
 from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.jobs import tokenizer_file
 from quarry.llm.language_id import UNKNOWN, identify_language, train_language_model
@@ -69,8 +69,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    return docs.where(F.size(benchmark_overlaps(benchmark, F.col("text"))) == 0)
+    # whole rows travel in one column, so that no name can clash
+    keyed = with_row_keys(docs.select("doc_id", "text", F.struct(*docs.columns).alias("document")))
+    leaks = benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
+    leaks = store(leaks.select("row_key").distinct(), "benchmark-leaks")
+    return keyed.join(leaks, "row_key", "left_anti").select("document.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
