@@ -15,6 +15,7 @@ most a few thousand rows whatever the corpus, reach the driver.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import log
@@ -70,35 +71,61 @@ AGAINST = r"version|isbn|order|invoice|example|build"
 VOTES = ["form", "list", "context"]
 
 
+def _sums_before(sizes: Column, block: int = 256) -> Column:
+    """For each number of an array the sum of those before it.
+
+    Appending to an array copies it, so the sums are made in blocks, and the
+    time hardly grows faster than the array.
+    """
+
+    def running(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(block))
+    inside = F.transform(starts, lambda first: running(F.slice(sizes, first, F.lit(block))))
+    return _with(
+        inside,
+        lambda sums: F.flatten(
+            F.transform(
+                F.arrays_zip(sums.alias("sums"), F.slice(running(F.transform(sums, lambda s: F.element_at(s, -1))), 1, F.size(sums)).alias("base")),
+                lambda part: F.transform(F.slice(part.sums, 1, F.size(part.sums) - 1), lambda s: s + part.base),
+            )
+        ),
+    )
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), lambda known: use(known)), 1)
+
+
 def _matches(text: Column, kind: str) -> Column:
-    """``array<struct<start, end, value>>`` of a pattern's matches, left to right."""
+    """``array<struct<start, end, value, before>>`` of a pattern's matches, left to right.
+
+    ``before`` is what stands before the match, 40 characters at most and not
+    beyond the match before it.
+    """
     pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # what stands before each match gives its place
     gaps = F.split(text, pattern, -1)
-    placed = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), found.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, value: string>>").alias("out")),
-        lambda done, x: F.struct(
-            (done.at + F.length(x.gap) + F.coalesce(F.length(x.value), F.lit(0))).alias("at"),
-            F.when(x.value.isNull(), done.out)
-            .otherwise(
-                F.array_append(
-                    done.out,
-                    F.struct(
-                        (done.at + F.length(x.gap)).alias("start"),
-                        (done.at + F.length(x.gap) + F.length(x.value)).alias("end"),
-                        x.value.alias("value"),
-                    ),
-                )
-            )
-            .alias("out"),
-        ),
-        lambda done: done.out,
-    )
+
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda x: F.length(x.gap) + F.coalesce(F.length(x.value), F.lit(0)))
+        at = _with(sizes, _sums_before)
+        return F.transform(
+            F.filter(F.arrays_zip(parts.alias("part"), at.alias("at")), lambda x: x.part.value.isNotNull()),
+            lambda x: F.struct(
+                (x["at"] + F.length(x.part.gap)).alias("start"),
+                (x["at"] + F.length(x.part.gap) + F.length(x.part.value)).alias("end"),
+                x.part.value.alias("value"),
+                F.right(x.part.gap, F.lit(40)).alias("before"),
+            ),
+        )
+
     may = text.contains(NEEDS[kind]) if kind in NEEDS else F.lit(True)
-    return F.when(may & text.rlike(pattern), placed).otherwise(
-        F.array().cast("array<struct<start: int, end: int, value: string>>")
+    return F.when(may & text.rlike(pattern), _with(F.arrays_zip(gaps.alias("gap"), found.alias("value")), placed)).otherwise(
+        F.array().cast("array<struct<start: int, end: int, value: string, before: string>>")
     )
 
 
@@ -138,7 +165,7 @@ def proposed_spans(text: Column) -> Column:
         found = _matches(text, kind)
         if kind in CHECKS:
             found = _valid(found, kind)
-        kinds.append(_described(found, text, number, kind))
+        kinds.append(_described(found, number, kind))
     return F.array_sort(F.flatten(F.array(*kinds)))
 
 
@@ -146,12 +173,11 @@ def _valid(found: Column, kind: str) -> Column:
     return F.filter(found, lambda m: CHECKS[kind](m.value))
 
 
-def _described(found: Column, text: Column, number: int, kind: str) -> Column:
+def _described(found: Column, number: int, kind: str) -> Column:
     """Matches of one kind with the labelers' votes and the features."""
 
     def describe(m: Column) -> Column:
-        first = F.greatest(m.start - 40, F.lit(0))
-        before = F.lower(text.substr(first + 1, m.start - first))
+        before = F.lower(m.before)
         return F.struct(
             m.start.alias("start"),
             F.lit(number).alias("kind_no"),
