@@ -11,10 +11,13 @@ token in its prefix.  Candidates are then compared by their whole sets.
 
 Groups of near copies would give a pair for each two of them.  What is asked
 for are the groups, so each token's documents are first compared with a few
-leaders.  Only where a token's documents still lie in different groups
+leaders: those with the fewest uncommon tokens, which are the most like all
+others.  Only where a token's documents still lie in different groups
 afterwards are the remaining pairs compared.  No link between groups is lost.
 
-Most pairs that are not alike are told by a sketch of each set: 512 bits that
+Two alike sets have most tokens in common, so the first that they share must
+stand near the start of both.  Pairs that share only later ones are left out.
+Most others that are not alike are told by a sketch of each set: 1,024 bits that
 say whether an even or an odd number of tokens falls to them.  Each bit in which
 two sketches differ is a token that only one of the sets has, so a pair with
 more of them than alike sets can have is left out before whole sets are read.
@@ -37,7 +40,7 @@ from quarry.llm.hashing import BitFilter, mix, shingles, slots_of
 from quarry.llm.storage import store
 
 LEADERS = 4
-SKETCH_BITS = 9  # of a token's hash, to choose among 512 bits
+SKETCH_BITS = 10  # of a token's hash, to choose among 1,024 bits
 WIDE_BITS = 12  # the same for a second sketch of large sets
 LARGE_SET = 1024  # tokens
 SLICE = 2048  # documents whose sets a task holds at once
@@ -84,7 +87,10 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent: BitFilter, width: int, percent: int) -> DataFrame:
-    """``token, id, n, needed``: the tokens under which each document is looked up."""
+    """``token, id, n, needed, place``: the tokens under which each document is looked up.
+
+    ``place`` is the token's in the order that all documents share, from 0.
+    """
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,48 +107,49 @@ def _prefixes(docs: DataFrame, frequent: BitFilter, width: int, percent: int) ->
                     size = n - least_common(n, percent) + 1
                     needed = 2 if costly[:size].any() and size < n else 1
                     tokens = np.concatenate([tokens[~costly], tokens[costly]])[: size + needed - 1]
-                    found.append((tokens, np.full(len(tokens), own), np.full(len(tokens), n), np.full(len(tokens), needed)))
+                    same_for_all = (np.full(len(tokens), value) for value in (own, n, needed))
+                    found.append((tokens, *same_for_all, np.arange(len(tokens))))
                 if found:
                     token, *rest = (np.concatenate(c) for c in zip(*found))
                     yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), *map(pa.array, rest)], names=names)
 
-    names = ["token", "id", "n", "needed"]
-    return docs.mapInArrow(prefix, "token long, id long, n long, needed long")
+    names = ["token", "id", "n", "needed", "place"]
+    return docs.mapInArrow(prefix, ", ".join(f"{c} long" for c in names))
 
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """What documents that share a token are compared with.
 
     ``a, b, needed`` for a document and a leader of one of its tokens; and
-    ``token, a, n`` for all documents of a token that has more than leaders.
+    ``token, a, n, place`` for all documents of a token that has more than leaders.
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, leaders, many = None, [], False
         for batch in batches:
-            tokens, ids, sizes, needs = (np.asarray(c) for c in batch.columns)
+            tokens, ids, sizes, needs, places = (np.asarray(c) for c in batch.columns)
             # rows of a token that no neighbour has can only matter at the edges of the batch
             same = np.concatenate([[True], tokens[1:] == tokens[:-1], [True]])
             pairs, whole = [], []
             for i in np.flatnonzero(same[1:] | same[:-1]).tolist():
-                t, own, n, need = int(tokens[i]), int(ids[i]), int(sizes[i]), int(needs[i])
+                t, own, n, need, place = (int(c[i]) for c in (tokens, ids, sizes, needs, places))
                 if t != token:
                     token, leaders, many = t, [], False
-                for other, size, other_need in leaders:
+                for other, size, other_need, _ in leaders:
                     if other != own:
-                        pairs.append((None, own, other, n, size, min(need, other_need)))
+                        pairs.append((None, own, other, n, size, min(need, other_need), None))
                 if len(leaders) < LEADERS:
-                    leaders.append((own, n, need))
+                    leaders.append((own, n, need, place))
                     continue
                 if not many:
-                    whole += [(t, other, None, size, None, None) for other, size, _ in leaders]
+                    whole += [(t, other, None, size, None, None, at) for other, size, _, at in leaders]
                     many = True
-                whole.append((t, own, None, n, None, None))
+                whole.append((t, own, None, n, None, None, place))
             if rows := pairs + whole:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 
-    names = ["token", "a", "b", "n", "n_b", "needed"]
-    placed = prefixes.repartition("token").sortWithinPartitions("token", F.xxhash64("id"))
+    names = ["token", "a", "b", "n", "n_b", "needed", "place"]
+    placed = prefixes.repartition("token").sortWithinPartitions("token", "place", F.xxhash64("id"))
     return placed.mapInArrow(meet, ", ".join(f"{c} long" for c in names))
 
 
@@ -150,6 +157,12 @@ def _near_size(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _early_enough(percent: int) -> Column:
+    """Whether sets that share a token at ``place`` and ``place_b`` can be alike, if it is the first or second they share."""
+    left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+    return (left + 1) * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
+
+
 def _may_be_alike(both: Column, sketch: str, sketch_b: str, percent: int, bits: int = SKETCH_BITS) -> Column:
     """Whether sets of these sketches, with ``both`` tokens in all, can be ``percent`` % alike; never false if they are."""
     differing = [F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(sketch_b, i))) for i in range((1 << bits) // 64)]
@@ -231,18 +244,19 @@ def link_near_copies(
     groups = store(components(links), "jaccard-groups")
 
     # tokens whose documents are not all in one group yet: compare those outside its first group with the rest
-    shared = met.where("token is not null").select("token", "a", "n")
+    shared = met.where("token is not null").select("token", "a", "n", "place")
     shared = shared.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     shared = store(shared, "jaccard-shared")
     main = shared.groupBy("token", "component").agg(F.count("*").alias("docs")).groupBy("token")
     main = main.agg(F.max_by("component", "docs").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     open_tokens = shared.join(store(main.select("token", "main"), "jaccard-open"), "token")
     open_tokens = store(open_tokens.join(sketches.withColumnRenamed("id", "a"), "a"), "jaccard-open-tokens")
-    outside = {"a": "b", "n": "n_b", "component": "other", "sketch": "sketch_b"}
+    outside = {"a": "b", "n": "n_b", "place": "place_b", "component": "other", "sketch": "sketch_b"}
     outside = open_tokens.where("component != main").select("token", *[F.col(c).alias(name) for c, name in outside.items()])
     rest = open_tokens.join(outside, "token").where("component != other")
     both = F.col("n") + F.col("n_b")
-    rest = rest.where(_near_size("n", "n_b", percent) & _may_be_alike(both, "sketch", "sketch_b", percent))
+    rest = rest.where(_near_size("n", "n_b", percent) & _early_enough(percent))
+    rest = rest.where(_may_be_alike(both, "sketch", "sketch_b", percent))
     rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard-rest")
     if not rest.isEmpty():
         bridges = _alike(rest, named, large, width, percent)

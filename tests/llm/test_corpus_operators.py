@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import jobs, personal_data
+from quarry.llm import jaccard_join, jobs, personal_data
 from quarry.llm.decontaminate import benchmark_passages, best_stretch
 from quarry.llm.hashing import word_hashes
 from quarry.llm.jaccard_join import link_near_copies
@@ -22,6 +22,7 @@ from quarry.llm.licenses import scan_licenses
 from quarry.llm.phrase_prints import fingerprint_documents, half_edited_likeness, likeness
 from quarry.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from quarry.llm.sharding import shard_by_bytes
+from quarry.llm.storage import store
 from quarry.llm.token_lengths import context_limits, length_histogram
 from quarry.llm.warc import read_warc, write_warc
 
@@ -135,6 +136,26 @@ def test_groups_of_near_copies_are_exact(docs, no_docs):
     assert link_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_of_one_text_are_linked_through_it(spark, monkeypatch):
+    """Copies that are alike only to the text they come from are not compared with each other."""
+    compared = []
+
+    def counting_store(df, name):
+        table = store(df, name)
+        if name == "jaccard-rest":  # what is left to compare pair by pair
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "store", counting_store)
+    words = [f"word{i}" for i in range(404)]
+    # five words altered in each copy, of which two copies share one place at most: 88 % like the text, under 80 % like another
+    altered = [{5 * (13 * k + (i + i // 13 * k) % 13) + 4: f"own{i}-{k}" for k in range(5)} for i in range(60)]
+    texts = [" ".join(own.get(at, word) for at, word in enumerate(words)) for own in altered]
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(words)])), "doc_id long, text string")
+    assert {r.component_id for r in link_near_copies(docs).collect()} == {0}
+    assert compared == [0]
+
+
 def test_language_is_told_for_unseen_texts(spark):
     # made-up languages that differ in their letters
     rng = random.Random(1)
