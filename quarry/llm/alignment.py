@@ -1,11 +1,9 @@
 """Align the tokens of two tokenizers over the same texts, and weigh the links between them.
 
-Each text is encoded whole by both.  Where a token that starts with a blank
-begins in both encodings, their bytes up to there are the same; these anchors
-cut a text into windows, mostly single words.  A window is known by the ids in
-it, so its alignment is worked out once and looked up from then on.  Before
-that, SentencePiece's tokens are checked to spell the text byte by byte;
-byte-level BPE with a token for each byte always does.
+No token of either reaches over the single blank between two words, so a text
+is cut there, and each word is encoded and aligned once and looked up from then
+on.  Before that, SentencePiece's tokens are checked to spell the word byte by
+byte; byte-level BPE with a token for each byte always does.
 
 Two tokens are linked where they share bytes.  How often each pair of ids is
 linked is counted over all texts; the pairs that occur most often, up to a
@@ -16,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,10 @@ from pyspark.sql import functions as F
 from quarry.llm.byte_bpe import ByteBpe, read_ranks
 from quarry.llm.storage import store
 
-SLICE = 1 << 18  # longer texts are encoded in slices of about so many characters
+SLICE = 1 << 18  # longer texts are cut in slices of about so many characters
 WORD_START = re.compile(r"(?<=\S) (?=\S)")  # where a slice may end: no token reaches over it
-CACHED_WINDOWS = 1 << 18  # about 400 bytes each
-OF_B = np.uint32(1 << 31)
+CACHED_WORDS = 1 << 16  # about 400 bytes each; beyond, those that the texts at hand do not have are forgotten
+LINE = 64  # new words that are encoded as one text
 KNOWN_PAIRS = 1 << 20  # pairs of ids looked up in memory: 17 bytes each
 
 
@@ -43,7 +42,6 @@ class TokenBytes:
         size = max(tokens) + 1
         self.bytes = [tokens.get(i, b"") for i in range(size)]
         self.size = np.array([len(b) for b in self.bytes])
-        self.marked = np.array([b[:1] == b" " for b in self.bytes])
         self.listed = np.array([f"{i}{mark}".encode() for mark in (",", last) for i in range(size)], dtype=object)
         self.listed_size = np.array([len(t) for t in self.listed])
 
@@ -60,42 +58,35 @@ def piece_bytes(model) -> dict[int, bytes]:
     return spelled
 
 
-class WindowAligner:
-    """Aligns the two encodings of texts, window by window, and remembers windows."""
-
-    def __init__(self, a: TokenBytes, b: TokenBytes):
-        self.a, self.b = a, b
-        # groups, their number and the links of a window, by the bytes of its ids
-        self.known: dict[bytes, tuple[bytes, int, bytes]] = {}
-
-    def windows(self, a_ids: np.ndarray, b_ids: np.ndarray) -> list[bytes]:
-        """Cut the encodings of one text where tokens that start with a blank begin in both.
-
-        A window is the bytes of its A ids and then of its B ids, which have ``OF_B`` set.
-        """
-        a_starts, b_starts = (np.cumsum(side.size[ids]) - side.size[ids] for side, ids in ((self.a, a_ids), (self.b, b_ids)))
-        b_marked = np.zeros(b_starts[-1] + 1, dtype=bool)
-        b_marked[b_starts[self.b.marked[b_ids]]] = True
-        a_cuts = np.flatnonzero(self.a.marked[a_ids] & (a_starts <= b_starts[-1]))
-        a_cuts = a_cuts[b_marked[a_starts[a_cuts]]]
-        b_cuts = np.searchsorted(b_starts, a_starts[a_cuts])
-        a_cuts, b_cuts = np.append(a_cuts, len(a_ids)), np.append(b_cuts, len(b_ids))
-        both = np.empty(len(a_ids) + len(b_ids), dtype=np.uint32)
-        both[np.arange(len(a_ids)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a_ids
-        both[np.arange(len(b_ids)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = b_ids | OF_B
-        cuts, ids = (4 * (a_cuts + b_cuts)).tolist(), both.tobytes()
-        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
-
-    def learn(self, windows: list[bytes]) -> None:
-        """Align windows, all at once: ends shared by both sides end a group, stretches between ends are links."""
-        both, count = np.frombuffer(b"".join(windows), np.uint32), np.cumsum([len(w) // 4 for w in windows])
-        of_b = both >= OF_B
-        a_ids, b_ids = both[~of_b], both[of_b] ^ OF_B
+class WordAligner:
+    """Aligns the two encodings of texts, word by word, and remembers words."""
+
+    def __init__(self, bpe: ByteBpe, model, a: TokenBytes, b: TokenBytes):
+        self.bpe, self.model, self.a, self.b = bpe, model, a, b
+        # groups, links and the numbers of A ids, B ids and groups of a word; None if B's tokens don't spell it
+        self.known: dict[str, tuple[bytes, bytes, int, int, int] | None] = {}
+
+    def learn(self, words: list[str]) -> None:
+        """Encode and align words, all at once: ends shared by both sides end a group, stretches between ends are links."""
+        # the first and last word of a text can have white space around them, and must not get neighbours
+        inner = [w for w in words if w == w.strip()]
+        outer = [w for w in words if w != w.strip()]
+        lines = [" ".join(inner[i : i + LINE]) for i in range(0, len(inner), LINE)] + outer
+        words = inner + outer
+        b_list = list(chain.from_iterable(self.model.encode(lines, num_threads=1)))
+        if self.b.spell(b_list) != "".join([" " + line for line in lines]).encode():
+            spelled = [w for w in words if self.b.spell(self.model.encode(w)) == b" " + w.encode()]
+            self.known |= dict.fromkeys(words)
+            if spelled:
+                self.learn(spelled)
+            return
+        a_ids = np.array(list(chain.from_iterable(self.bpe.encode(" " + line) for line in lines)))
+        b_ids = np.array(b_list)
         a_ends, b_ends = np.cumsum(self.a.size[a_ids]), np.cumsum(self.b.size[b_ids])
         a_last, b_last = (np.zeros(a_ends[-1] + 1, dtype=bool) for _ in range(2))
         a_last[a_ends], b_last[b_ends] = True, True
         ends, shared = np.flatnonzero(a_last | b_last), np.flatnonzero(a_last & b_last)
-        links = a_ids[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b_ids[np.searchsorted(b_ends, ends)]
+        links = a_ids[np.searchsorted(a_ends, ends)] << 32 | b_ids[np.searchsorted(b_ends, ends)]
 
         # a group lists its A ids, then its B ids
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
@@ -107,25 +98,32 @@ class WindowAligner:
             texts[place], sizes[place] = side.listed[listed], side.listed_size[listed]
         text, text_ends = b"".join(texts.tolist()), np.cumsum(sizes)
 
-        bounds = a_ends[np.cumsum(~of_b)[count - 1] - 1]
-        cuts = text_ends[count - 1], np.searchsorted(shared, bounds) + 1, 8 * (np.searchsorted(ends, bounds) + 1)
-        links, at = links.tobytes(), (0, 0, 0)
-        for window, *to in zip(windows, *(c.tolist() for c in cuts)):
-            self.known[window] = text[at[0] : to[0]], to[1] - at[1], links[at[2] : to[2]]
+        bounds = np.cumsum([len(w.encode()) + 1 for w in words])  # in bytes, with the blank before each word
+        counts = [np.searchsorted(side, bounds) + 1 for side in (a_ends, b_ends, shared)]
+        cuts = text_ends[counts[0] + counts[1] - 1], 8 * (np.searchsorted(ends, bounds) + 1)
+        sizes = [np.diff(c, prepend=0).tolist() for c in counts]
+        links, at = links.tobytes(), (0, 0)
+        for word, to, *own in zip(words, zip(*(c.tolist() for c in cuts)), *sizes):
+            self.known[word] = text[at[0] : to[0]], links[at[1] : to[1]], *own
             at = to
 
-    def align(self, texts: list[tuple[bytes, list[int], list[int]]]) -> list[list[tuple[bytes, int, bytes]] | None]:
-        """The aligned windows of each text; None if B's tokens don't spell it, as A's do."""
-        cut = [
-            self.windows(np.array(a, np.uint32), np.array(b, np.uint32))
-            if a and b and self.b.spell(b) == text else None
-            for text, a, b in texts
-        ]
-        if len(self.known) > CACHED_WINDOWS:
-            self.known.clear()
-        if new := set().union(*filter(None, cut)).difference(self.known):
+    def align(self, texts: list[str | None]) -> list[tuple[bytes, bytes, int, int, int]]:
+        """Groups, links and the three numbers of each text; nothing if B's tokens don't spell it, as A's do."""
+        cut = [[w for part in text_slices(text) for w in WORD_START.split(part)] if text else [] for text in texts]
+        wanted = set().union(*cut)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {w: self.known[w] for w in wanted & self.known.keys()}
+        if new := wanted - self.known.keys():
             self.learn(list(new))
-        return [None if windows is None else [self.known[w] for w in windows] for windows in cut]
+        out = []
+        for words in cut:
+            found = [self.known[w] for w in words]
+            if not found or None in found:
+                out.append((b"", b"", 0, 0, 0))
+                continue
+            groups, links, *counts = zip(*found)
+            out.append((b"".join(groups)[:-1], b"".join(links), *map(sum, counts)))
+        return out
 
 
 def text_slices(text: str) -> list[str]:
@@ -160,26 +158,15 @@ def align_tokens(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str =
             raise ValueError("this vocabulary has no token for some bytes")
         bpe = ByteBpe(ranks)
         model = sentencepiece.SentencePieceProcessor(model_proto=files.value[1])
-        aligner = WindowAligner(
-            TokenBytes({i: b for b, i in ranks.items()}, last="|"), TokenBytes(piece_bytes(model), last=";")
-        )
+        a, b = TokenBytes({i: b for b, i in ranks.items()}, last="|"), TokenBytes(piece_bytes(model), last=";")
+        aligner = WordAligner(bpe, model, a, b)
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part = batch.slice(at, 128)
-                sizes, groups, links = [], [], []
-                for text in part.column(1):
-                    slices = text_slices(text.as_py() or "")
-                    encoded = [(b" " + s.encode(), bpe.encode(" " + s), model.encode(s)) for s in slices if s]
-                    found = aligner.align(encoded)
-                    if None in found:
-                        encoded, found = [], []
-                    windows = [w for windows in found for w in windows]
-                    sizes.append((sum(len(a) for _, a, _ in encoded), sum(len(b) for *_, b in encoded), sum([w[1] for w in windows])))
-                    groups.append(b"".join([w[0] for w in windows])[:-1])
-                    links.append(b"".join([w[2] for w in windows]))
+                groups, links, *sizes = zip(*aligner.align(part.column(1).to_pylist()))
                 ends = np.cumsum([0, *(len(b) // 8 for b in links)], dtype=np.int32)
                 links = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), np.int64)))
-                counts = [pa.array(c, pa.int64()) for c in zip(*sizes)]
+                counts = [pa.array(c, pa.int64()) for c in sizes]
                 groups = pa.array(groups, pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), *counts, groups, links], names=names)
 

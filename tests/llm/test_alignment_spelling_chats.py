@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import jobs
-from quarry.llm.alignment import align_tokens, piece_bytes, score_links, text_slices
+from quarry.llm.alignment import TokenBytes, WordAligner, align_tokens, piece_bytes, score_links, text_slices
 from quarry.llm.byte_bpe import ByteBpe, read_ranks
 from quarry.llm.chat_format import TokenCosts, escape, format_chats, formatted_text, read_messages, unescape
 from quarry.llm.spelling import count_words, group_variants, near_in_group
@@ -74,6 +74,27 @@ def test_tokens_align_as_walked_byte_by_byte(spark, known_pairs):
     assert score_links(aligned.limit(0)).count() == 0
 
 
+def test_a_word_is_encoded_once():
+    import sentencepiece
+
+    class CountingBpe(ByteBpe):
+        encoded = ""
+
+        def encode(self, text):
+            self.encoded += text
+            return super().encode(text)
+
+    with open(_file("byte_bpe_50k.json"), "rb") as f:
+        ranks = read_ranks(f.read())
+    bpe, model = CountingBpe(ranks), sentencepiece.SentencePieceProcessor(model_file=_file("piece_bpe_32k.model"))
+    a, b = TokenBytes({i: b for b, i in ranks.items()}, "|"), TokenBytes(piece_bytes(model), ";")
+    aligner = WordAligner(bpe, model, a, b)
+    once = aligner.align(["many words", None, "a\u2581b words"])
+    assert once[0][2:] != (0, 0, 0) and once[1] == once[2] == (b"", b"", 0, 0, 0)
+    assert aligner.align(["words many words", "many words"])[1] == once[0]
+    assert sorted(bpe.encoded.split()) == ["many", "words"]
+
+
 def test_long_texts_are_cut_between_words(monkeypatch):
     monkeypatch.setattr("quarry.llm.alignment.SLICE", 10)
     text = "one two  three\n four five six seven eight nine"
