@@ -21,6 +21,7 @@ encoded words.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Encoded words, and pairs of pieces, that a task remembers before it starts anew:
-# some 150 and 250 bytes each.
+# Encoded words, and pairs of pieces, that a task remembers before it forgets those
+# words that the texts at hand do not have, and all pairs: some 150 and 250 bytes each.
 CACHED_WORDS = 1 << 17
+FIRST_LETTERS = 24  # compared for all words at once
 
 
 class PieceVocabulary:
@@ -117,10 +119,12 @@ class PieceVocabulary:
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
         """Ids of each word; ``words`` are distinct and sorted."""
         out, before, states, totals = {}, "", [""], [0.0]
-        for word in words:
-            shared, most = 0, min(len(word), len(before))
-            while shared < most and word[shared] == before[shared]:
-                shared += 1
+        known = self.ids.get
+        for word, shared in zip(words, shared_starts(words)):
+            if shared == FIRST_LETTERS:
+                most = min(len(word), len(before))
+                while shared < most and word[shared] == before[shared]:
+                    shared += 1
             del states[shared + 1 :], totals[shared + 1 :]
             if self.halves is None:
                 self._best_pieces(word, states, totals)
@@ -130,8 +134,8 @@ class PieceVocabulary:
             end = len(word)
             while end:
                 piece = states[end]
-                if piece in self.ids:
-                    ids.append(self.ids[piece])
+                if (own := known(piece)) is not None:
+                    ids.append(own)
                 else:
                     ids.extend(self.byte_ids[b] for b in reversed(piece.encode()))
                 end -= len(piece)
@@ -140,6 +144,16 @@ class PieceVocabulary:
         return out
 
 
+def shared_starts(words: list[str]) -> list[int]:
+    """How many of its first letters each word shares with the word before it, up to ``FIRST_LETTERS``."""
+    if not words:
+        return []
+    letters = np.array(["", *words], f"U{FIRST_LETTERS}").view(np.uint32).reshape(-1, FIRST_LETTERS)
+    differ = np.ones((len(words), FIRST_LETTERS + 1), dtype=bool)
+    differ[:, :-1] = (letters[1:] != letters[:-1]) | (letters[1:] == 0)
+    return differ.argmax(axis=1).tolist()
+
+
 def merge_halves(scores: dict[str, float]) -> dict[str, tuple[str, str]]:
     """For each piece of two letters or more that BPE merges can make, its last merge."""
     halves = {}
@@ -194,12 +208,13 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
                 part = batch.slice(at, 512)
                 texts = part.column(1).to_pylist()
                 split = [split_words(text) if text else [] for text in texts]
+                wanted = set().union(*split)
                 if len(cache) > CACHED_WORDS:
-                    cache.clear()
+                    cache = {word: cache[word] for word in wanted & cache.keys()}
                 if len(vocabulary.known_apart) > CACHED_WORDS:
                     vocabulary.known_apart.clear()
-                new = vocabulary.encode_words(sorted(set().union(*split) - cache.keys()))
-                cache |= {word: np.array(ids, np.int32).tobytes() for word, ids in new.items()}
+                new = vocabulary.encode_words(sorted(wanted - cache.keys()))
+                cache |= {word: array("i", ids).tobytes() for word, ids in new.items()}
                 coded = [b"".join(map(cache.__getitem__, words)) for words in split]
                 ends = np.cumsum([0] + [len(c) // 4 for c in coded], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(

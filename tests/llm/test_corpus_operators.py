@@ -20,7 +20,7 @@ from quarry.llm.jaccard_join import link_near_copies
 from quarry.llm.language_id import identify_language, train_language_model
 from quarry.llm.licenses import scan_licenses
 from quarry.llm.phrase_prints import fingerprint_documents, half_edited_likeness, likeness
-from quarry.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
+from quarry.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces, shared_starts
 from quarry.llm.sharding import shard_by_bytes
 from quarry.llm.storage import store
 from quarry.llm.token_lengths import context_limits, length_histogram
@@ -95,6 +95,11 @@ def test_pieces_equal_the_library_and_decode(docs):
             assert r.piece_ids == library.encode(text)
 
 
+def test_shared_starts_of_sorted_words():
+    assert shared_starts(["a", "ab\0c", "ab\0d", "b", "x" * 30, "x" * 31]) == [0, 1, 2, 0, 0, 24]
+    assert shared_starts([]) == []
+
+
 def test_unigram_paths_have_the_best_score():
     scores = {" ": -5.0, "a": -3.0, "b": -3.0, " a": -4.0, "ab": -3.5, "ba": -2.0, " ab": -9.0}
     vocabulary = PieceVocabulary({p: i for i, p in enumerate(scores)}, scores, list(range(100, 356)))
