@@ -14,6 +14,9 @@ for are the groups, so each token's documents are first compared with a few
 leaders: those with the fewest uncommon tokens, which are the most like all
 others.  Only where a token's documents still lie in different groups
 afterwards are the remaining pairs compared.  No link between groups is lost.
+Two long texts can share hundreds of such tokens.  Each row of a token therefore
+knows the few open tokens before it in its document, and rows that have one of
+them in common are not paired again.
 
 Two alike sets have most tokens in common, so the first that they share must
 stand near the start of both.  Pairs that share only later ones are left out.
@@ -32,7 +35,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
@@ -43,6 +46,7 @@ LEADERS = 4
 SKETCH_BITS = 10  # of a token's hash, to choose among 1,024 bits
 WIDE_BITS = 12  # the same for a second sketch of large sets
 LARGE_SET = 1024  # tokens
+LOOK_BACK = 8  # open tokens before a token, to tell that two documents have met already
 SLICE = 2048  # documents whose sets a task holds at once
 FREQUENT = 24  # documents that make a token frequent, counted where a slice has two or more
 
@@ -163,6 +167,36 @@ def _early_enough(percent: int) -> Column:
     return (left + 1) * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
 
 
+def _remaining_pairs(open_tokens: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of documents of different groups that share a token and may be alike.
+
+    ``open_tokens`` has ``token, a, n, place, component, main, least``; ``least``
+    is the smallest ``n`` of the token.  Documents of each token's ``main`` group
+    are paired with those outside it only.  A pair is made at the first token that
+    it shares: there, nothing before is in common.
+    """
+    # as in _early_enough, with the smallest set that this one can be alike to
+    other = F.greatest(F.col("least") * 100, F.col("n") * percent)
+    early = (F.col("n") - F.col("place") + 1) * 100 * (100 + percent) >= (F.col("n") * 100 + other) * percent
+    before = Window.partitionBy("a").orderBy("place", "token").rowsBetween(-LOOK_BACK, -1)
+    # places of rows that share an id are not those of one text, so such rows are paired at each token
+    rows = F.count("*").over(Window.partitionBy("a"))
+    own = sketches.withColumnRenamed("id", "a").withColumn("alone", rows == 1)
+    placed = open_tokens.where(early).drop("least").withColumn("before", F.collect_list("token").over(before)).join(own, "a")
+    placed = placed.withColumn("before", F.when(F.col("alone"), F.col("before"))).drop("alone")
+    placed = store(placed, "jaccard-open-tokens")
+    outside = placed.where("component != main").drop("main").withColumnRenamed("component", "other")
+    outside = outside.withColumnsRenamed({"a": "b"} | {c: f"{c}_b" for c in ("n", "place", "before", "sketch", "wide")})
+    pairs = placed.join(outside, "token").where("component != other and (component = main or a < b)")
+    pairs = pairs.where(_near_size("n", "n_b", percent) & _early_enough(percent))
+    pairs = pairs.where(~F.coalesce(F.arrays_overlap("before", "before_b"), F.lit(False)))
+    both = F.col("n") + F.col("n_b")
+    pairs = pairs.where(_may_be_alike(both, "sketch", "sketch_b", percent))
+    differing = F.aggregate(F.zip_with("wide", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), add)
+    pairs = pairs.where(F.coalesce(differing * (100 + percent) <= both * (100 - percent), F.lit(True)))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _may_be_alike(both: Column, sketch: str, sketch_b: str, percent: int, bits: int = SKETCH_BITS) -> Column:
     """Whether sets of these sketches, with ``both`` tokens in all, can be ``percent`` % alike; never false if they are."""
     differing = [F.bit_count(F.get(sketch, i).bitwiseXOR(F.get(sketch_b, i))) for i in range((1 << bits) // 64)]
@@ -222,7 +256,7 @@ def link_near_copies(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     profiles = store(_profiles(docs, width), "jaccard-profiles")
     own = profiles.where("n is not null").select("id", "n", "digest")
-    sketches = profiles.where("n > 0 and id is not null").select("id", "sketch")
+    sketches = profiles.where("n > 0 and id is not null").select("id", "sketch", "wide")
     large = profiles.where("n > 0 and id is not null").groupBy("id")
     large = large.agg(F.count("*").alias("rows"), F.max("n").alias("n"), F.max("wide").alias("wide"))
     large = large.where("rows = 1 and wide is not null")  # rows that share an id have no one sketch
@@ -247,17 +281,11 @@ def link_near_copies(
     shared = met.where("token is not null").select("token", "a", "n", "place")
     shared = shared.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
     shared = store(shared, "jaccard-shared")
-    main = shared.groupBy("token", "component").agg(F.count("*").alias("docs")).groupBy("token")
-    main = main.agg(F.max_by("component", "docs").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    open_tokens = shared.join(store(main.select("token", "main"), "jaccard-open"), "token")
-    open_tokens = store(open_tokens.join(sketches.withColumnRenamed("id", "a"), "a"), "jaccard-open-tokens")
-    outside = {"a": "b", "n": "n_b", "place": "place_b", "component": "other", "sketch": "sketch_b"}
-    outside = open_tokens.where("component != main").select("token", *[F.col(c).alias(name) for c, name in outside.items()])
-    rest = open_tokens.join(outside, "token").where("component != other")
-    both = F.col("n") + F.col("n_b")
-    rest = rest.where(_near_size("n", "n_b", percent) & _early_enough(percent))
-    rest = rest.where(_may_be_alike(both, "sketch", "sketch_b", percent))
-    rest = store(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "jaccard-rest")
+    main = shared.groupBy("token", "component").agg(F.count("*").alias("docs"), F.min("n").alias("least")).groupBy("token")
+    main = main.agg(F.max_by("component", "docs").alias("main"), F.count("*").alias("groups"), F.min("least").alias("least"))
+    main = main.where("groups > 1").select("token", "main", "least")
+    open_tokens = shared.join(store(main, "jaccard-open"), "token")
+    rest = store(_remaining_pairs(open_tokens, sketches, percent), "jaccard-rest")
     if not rest.isEmpty():
         bridges = _alike(rest, named, large, width, percent)
         for side in ("a", "b"):

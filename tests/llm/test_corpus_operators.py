@@ -161,6 +161,36 @@ def test_near_copies_of_one_text_are_linked_through_it(spark, monkeypatch):
     assert compared == [0]
 
 
+def test_long_texts_of_one_kind_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Long texts with too many words of their own are told apart before whole sets are read."""
+    left = []
+
+    def counting_store(df, name):
+        table = store(df, name)
+        if name == "jaccard-rest":
+            left.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "store", counting_store)
+    # every 20th word is a text's own, so that two texts share a good half of their shingles
+    texts = [" ".join(f"own{i}-{k}" if i % 20 == k else f"word{i}" for i in range(3000)) for k in range(14)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[9] + " end"])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in link_near_copies(docs).collect()}
+    assert found == {i: i for i in range(14)} | {14: 9}
+    assert left == [0]
+
+
+def test_documents_that_share_many_tokens_are_paired_once(spark):
+    # documents 1 and 2 share 30 tokens; two texts have the id 3, and one of them shares the later tokens
+    rows = [(t, a, 100, t, a, 1, 100) for t in range(30) for a in (1, 2)] + [(t, 3, 100, t % 5, 3, 1, 100) for t in (0, 5, 6)]
+    tokens = spark.createDataFrame(rows, "token long, a long, n long, place long, component long, main long, least long")
+    sketches = [(i, [0] * 16, None) for i in (1, 2, 3, 3)]
+    sketches = spark.createDataFrame(sketches, "id long, sketch array<long>, wide array<long>")
+    pairs = [tuple(r) for r in jaccard_join._remaining_pairs(tokens, sketches, 80).collect()]
+    assert pairs.count((1, 2)) == 1
+    assert set(pairs) == {(1, 2), (1, 3), (2, 3)}
+
+
 def test_language_is_told_for_unseen_texts(spark):
     # made-up languages that differ in their letters
     rng = random.Random(1)
