@@ -7,7 +7,7 @@ byte; byte-level BPE with a token for each byte always does.
 
 Two tokens are linked where they share bytes.  How often each pair of ids is
 linked is counted over all texts; the pairs that occur most often, up to a
-fixed number, are then looked up in memory, all others through a join.
+fixed number, are then looked up in memory, all others through a join of shuffled rows.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ SLICE = 1 << 18  # longer texts are cut in slices of about so many characters
 WORD_START = re.compile(r"(?<=\S) (?=\S)")  # where a slice may end: no token reaches over it
 CACHED_WORDS = 1 << 16  # about 400 bytes each; beyond, those that the texts at hand do not have are forgotten
 LINE = 64  # new words that are encoded as one text
-KNOWN_PAIRS = 1 << 20  # pairs of ids looked up in memory: 17 bytes each
+KNOWN_PAIRS = 1 << 20  # pairs of ids looked up in memory: some 50 bytes each
 
 
 class TokenBytes:
@@ -185,13 +185,17 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame:
-    """``aligned``, which should be stored, with ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``.
+    """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` in place of ``links``.
 
     ``count_sum`` adds up, over a document's links, how often their two ids are
     linked in all documents; ``n_best`` counts the links whose A id is the one
     most often linked to their B id, ties included.
     """
-    scored = count_links(aligned)
+    # stored with their numbers, so that these stay the same
+    others = [c for c in aligned.columns if c != "links"]
+    numbered = aligned.select(F.monotonically_increasing_id().alias("row_no"), F.struct(*others).alias("row"), "links")
+    numbered = store(numbered, "aligned-tokens")
+    scored = count_links(numbered)
     # the powers of two from which on at most ``known_pairs`` pairs are left
     level = F.floor(F.log2("n")).cast("int")
     levels = dict(scored.groupBy(level).count().collect())
@@ -199,36 +203,15 @@ def score_links(aligned: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame
     while least and pairs + levels.get(least - 1, 0) <= known_pairs:
         least -= 1
         pairs += levels.get(least, 0)
-    common = scored.where(level >= least).toArrow()
-    order = np.argsort(np.asarray(common["link"]))
-    columns = [np.append(np.asarray(common[c])[order], last) for c, last in (("link", -1), ("n", 0), ("best", 0))]
-    table = aligned.sparkSession.sparkContext.broadcast(columns)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, n, best = table.value
-        for part in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
-            lists = part.column(1)
-            own, ends = np.asarray(lists.flatten()), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            place = np.searchsorted(links[:-1], own)
-            known = links[place] == own
-            place[~known] = len(links) - 1
-            sums = [np.diff(np.concatenate([[0], np.cumsum(c[place], dtype=np.int64)])[ends]) for c in (best, n)]
-            rest_ends = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
-            rest = pa.ListArray.from_arrays(pa.array(rest_ends), pa.array(own[~known]))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(ends)), *map(pa.array, sums), rest], names=names)
-
-    names = ["row", "n_links", "n_best", "count_sum", "rest"]
-    others = [c for c in aligned.columns if c != "links"]
-    rows = aligned.select(F.struct(F.monotonically_increasing_id().alias("no"), *others).alias("row"), "links")
-    row_type = rows.schema["row"].dataType.simpleString()
-    found = rows.mapInArrow(score, f"row {row_type}, n_links long, n_best long, count_sum long, rest array<long>")
-    found = store(found, "links-known")
-    rest = found.select("row.no", F.explode("rest").alias("link")).join(scored, "link")
-    rest = rest.groupBy("no").agg(F.sum("n").alias("more"), F.count_if("best").alias("more_best"))
-    both = found.withColumn("no", F.col("row.no")).join(rest, "no", "left")
-    return both.select(
-        *[F.col("row")[c].alias(c) for c in others],
-        "n_links",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"),
-    )
+
+    links = numbered.select("row_no", F.explode("links").alias("link"))
+    looked_up = links.join(F.broadcast(scored.where(level >= least)), "link", "left")
+    found = looked_up.groupBy("row_no", F.when(F.col("n").isNull(), F.col("link")).alias("link"))
+    found = found.agg(F.count("*").alias("links"), F.count_if("best").alias("best"), F.sum("n").alias("n"))
+    found = store(found, "found-links")
+    rest = found.where("link is not null").select("row_no", "link", "links").join(scored, "link")
+    rest = rest.select("row_no", "links", F.when(F.col("best"), F.col("links")).otherwise(0).alias("best"), (F.col("n") * F.col("links")).alias("n"))
+    sums = found.where("link is null").select("row_no", "links", "best", "n").unionByName(rest).groupBy("row_no")
+    sums = sums.agg(F.sum("links").alias("n_links"), F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    both = numbered.select("row_no", "row").join(sums, "row_no", "left")
+    return both.select("row.*", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")])

@@ -14,6 +14,7 @@ from quarry.llm.alignment import TokenBytes, WordAligner, align_tokens, piece_by
 from quarry.llm.byte_bpe import ByteBpe, read_ranks
 from quarry.llm.chat_format import TokenCosts, escape, format_chats, formatted_text, read_messages, unescape
 from quarry.llm.spelling import count_words, group_variants, near_in_group
+from quarry.llm.storage import store
 from quarry.llm.token_lengths import token_lengths
 
 
@@ -74,6 +75,22 @@ def test_tokens_align_as_walked_byte_by_byte(spark, known_pairs):
     assert score_links(aligned.limit(0)).count() == 0
 
 
+def test_links_are_scored_without_leaving_the_engine(spark, monkeypatch):
+    """Whole lists of links are not handed to Python workers, which would hold them in memory again."""
+    plans = []
+
+    def watching_store(df, name):
+        plans.append(df._jdf.queryExecution().toString())
+        return store(df, name)
+
+    monkeypatch.setattr("quarry.llm.alignment.store", watching_store)
+    link = 5 << 32
+    aligned = spark.createDataFrame([(1, [link + 7, link + 7, link + 8]), (2, [(6 << 32) + 7]), (3, [])], "doc_id long, links array<long>")
+    found = {tuple(r) for r in score_links(aligned).collect()}
+    assert found == {(1, 3, 3, 5), (2, 1, 0, 1), (3, 0, 0, 0)}
+    assert plans and not any("InArrow" in plan for plan in plans)
+
+
 def test_a_word_is_encoded_once():
     import sentencepiece
 
